@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Characters that count as outer white space around delivered values:
+# space, tab, line feed, carriage return, vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
 
 def clean_text(c: Column | str) -> Column:
     """Strip leading and trailing U+0020 spaces only.
@@ -18,4 +22,4 @@ def clean_text(c: Column | str) -> Column:
 def strip_whitespace(c: Column | str) -> Column:
     """Strip any outer white space (spaces, tabs, line breaks) before parsing."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))

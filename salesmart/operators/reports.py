@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import extended_price, order_month, order_year, rounded_mean
-from salesmart.functions.rules import where_known, where_present
+from salesmart.functions.rules import where_known
 from salesmart.functions.workdays import business_days
 from salesmart.operators.conform import store_sales_header
 from salesmart.schemas import COLOR_PLACEHOLDER
@@ -72,14 +72,25 @@ def top_color_per_year(revenue: DataFrame) -> DataFrame:
     ).orderBy(F.col("Year").asc_nulls_first())
 
 
+def _lead_summary(grouped, count_name: str):
+    """Integer sum and count of non-null lead times per group.
+
+    Counting the lead column skips nulls, so no row filter on the lead time
+    is needed: such a filter would be pushed into the header scan and
+    re-evaluate the date parsing there. Groups with no lead time are dropped.
+    """
+    return grouped.agg(
+        F.sum(LEAD).alias("_total"), F.count(LEAD).cast("bigint").alias(count_name)
+    ).where(F.col(count_name) > 0)
+
+
 def lead_time_by(lines: DataFrame, by: str, count_name: str = "OrderCount", order: bool = True) -> DataFrame:
-    """Mean lead time per ``by`` over rows with both present, rounded half away from zero to 2 places.
+    """Mean lead time per non-null ``by`` over rows with a lead time, rounded half away from zero to 2 places.
 
     ``count_name`` counts the rows averaged. Sorted by the rounded mean
     descending, then ``by`` ascending, unless ``order`` is false.
     """
-    kept = where_present(lines, by, LEAD)
-    out = kept.groupBy(by).agg(F.sum(LEAD).alias("_total"), _count_rows(count_name))
+    out = _lead_summary(lines.where(F.col(by).isNotNull()).groupBy(by), count_name)
     out = out.select(
         by, rounded_mean("_total", count_name).alias("AvgLeadTimeInBusinessDays"), count_name
     )
@@ -89,13 +100,15 @@ def lead_time_by(lines: DataFrame, by: str, count_name: str = "OrderCount", orde
 
 
 def lead_time_by_year(orders: DataFrame) -> DataFrame:
-    lines = orders.where(F.col(LEAD).isNotNull()).withColumn("Year", order_year("OrderDate"))
-    out = lines.groupBy("Year").agg(F.sum(LEAD).alias("_total"), _count_rows("OrderCount"))
+    out = _lead_summary(orders.groupBy(order_year("OrderDate").alias("Year")), "OrderCount")
     return out.select("Year", rounded_mean("_total", "OrderCount").alias("AvgLeadTimeInBusinessDays"), "OrderCount")
 
 
 def lead_time_by_online_flag(store_header: DataFrame, store_detail: DataFrame, compat: bool = False) -> DataFrame:
-    """Mean lead time of online versus other orders, each order with a line counted once."""
+    """Mean lead time of online versus other orders, each order with a line counted once.
+
+    Copies of a header are identical, so one value per order is kept.
+    """
     with_lines = store_header.join(store_detail.select("SalesOrderID").distinct(), "SalesOrderID", "left_semi")
     per_order = (
         with_lines.select(
@@ -103,11 +116,10 @@ def lead_time_by_online_flag(store_header: DataFrame, store_detail: DataFrame, c
             "OnlineOrderFlag",
             business_days("OrderDate", "ShipDate", compat=compat).alias(LEAD),
         )
-        .where(F.col(LEAD).isNotNull())
         .groupBy("SalesOrderID")
         .agg(F.max("OnlineOrderFlag").alias("OnlineOrderFlag"), F.max(LEAD).alias(LEAD))
     )
-    out = per_order.groupBy("OnlineOrderFlag").agg(F.sum(LEAD).alias("_total"), _count_rows("order_count"))
+    out = _lead_summary(per_order.groupBy("OnlineOrderFlag"), "order_count")
     return out.select(
         "OnlineOrderFlag", rounded_mean("_total", "order_count").alias("AvgLeadTimeInBusinessDays"), "order_count"
     )
@@ -279,10 +291,18 @@ def approx_distinct_customers_by_year(orders: DataFrame, rsd: float = 0.01) -> D
 
 
 def approx_lead_time_quantiles(lines: DataFrame, by: str = "ProductCategoryName", accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile lead time per ``by``; rank error about 1/accuracy."""
-    kept = where_present(lines, by, LEAD)
+    """Approximate median and 90th percentile lead time per ``by``; rank error about 1/accuracy.
+
+    The percentile sketch and the count both skip null lead times, so groups
+    are formed over the rows that have one.
+    """
     q = F.percentile_approx(LEAD, [0.5, 0.9], accuracy)
-    out = kept.groupBy(by).agg(q.alias("_q"), _count_rows("OrderCount"))
+    out = (
+        lines.where(F.col(by).isNotNull())
+        .groupBy(by)
+        .agg(q.alias("_q"), F.count(LEAD).cast("bigint").alias("OrderCount"))
+        .where(F.col("OrderCount") > 0)
+    )
     return out.select(
         by,
         F.col("_q")[0].cast("bigint").alias("LeadTimeP50"),

@@ -112,16 +112,16 @@ def avg_lead_time_by_category_stream(
     """
     joined = _lines_with_product(lines, store_header, store_products)
     sums = (
-        joined.where(F.col("ProductCategoryName").isNotNull() & F.col("LeadTimeInBusinessDays").isNotNull())
+        joined.where(F.col("ProductCategoryName").isNotNull())
         .groupBy("ProductCategoryName")
         .agg(
             F.sum("LeadTimeInBusinessDays").alias("_total"),
-            F.count(F.lit(1)).cast("bigint").alias("OrderCount"),
+            F.count("LeadTimeInBusinessDays").cast("bigint").alias("OrderCount"),
         )
     )
 
     def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
+        return batch.where(F.col("OrderCount") > 0).select(
             "ProductCategoryName",
             rounded_mean("_total", "OrderCount").alias("AvgLeadTimeInBusinessDays"),
             "OrderCount",
