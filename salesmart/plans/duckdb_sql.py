@@ -411,3 +411,41 @@ LAYER_TABLES = _q(
     " UNION ALL SELECT 'publish_product', count(*) FROM publish_product"
     " UNION ALL SELECT 'publish_orders', count(*) FROM publish_orders"
 )
+
+
+def _key_stats(table: str, key: str, orphans: str = "0") -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{key}' AS key_column, CAST(sum(n) AS BIGINT) AS row_count,"
+        f" count(*) FILTER (WHERE {key} IS NOT NULL AND n > 1) AS duplicate_keys,"
+        f" CAST(coalesce(sum(n) FILTER (WHERE {key} IS NULL), 0) AS BIGINT) AS null_keys,"
+        f" CAST({orphans} AS BIGINT) AS orphan_rows"
+        f" FROM (SELECT {key}, count(*) AS n FROM {table} GROUP BY {key})"
+    )
+
+
+STORE_LAYER_BUILD = _q(
+    _key_stats("store_products", "ProductID")
+    + " UNION ALL "
+    + _key_stats("store_sales_header", "SalesOrderID")
+    + " UNION ALL "
+    + _key_stats(
+        "store_sales_detail",
+        "SalesOrderDetailID",
+        "(SELECT count(*) FROM store_sales_detail d WHERE"
+        " (d.SalesOrderID IS NOT NULL AND d.SalesOrderID NOT IN (SELECT SalesOrderID FROM store_sales_header"
+        " WHERE SalesOrderID IS NOT NULL))"
+        " OR (d.ProductID IS NOT NULL AND d.ProductID NOT IN (SELECT ProductID FROM store_products"
+        " WHERE ProductID IS NOT NULL)))",
+    )
+)
+
+# Exact inputs of the approximate reports, for checking their error bounds.
+EXACT_DISTINCT_CUSTOMERS_BY_YEAR = _q(
+    "SELECT CAST(year(OrderDate) AS INTEGER) AS Year, count(DISTINCT CustomerID) AS Customers, count(*) AS line_count"
+    " FROM publish_orders WHERE CustomerID IS NOT NULL GROUP BY 1"
+)
+
+EXACT_LEAD_TIMES_BY_CATEGORY = _q(
+    "SELECT ProductCategoryName, LeadTimeInBusinessDays FROM lines"
+    " WHERE ProductCategoryName IS NOT NULL AND LeadTimeInBusinessDays IS NOT NULL"
+)

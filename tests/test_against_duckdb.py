@@ -35,6 +35,7 @@ CASES = {
     "order_year": (q.order_year_of_orders, sql.ORDER_YEAR, False),
     "raw_layer_load": (jobs.raw_layer_load, sql.RAW_LAYER_LOAD, False),
     "layer_tables": (jobs.layer_tables, sql.LAYER_TABLES, False),
+    "store_layer_build": (jobs.store_layer_build, sql.STORE_LAYER_BUILD, False),
     "store_products": (q.store_products, sql.STORE_PRODUCTS, False),
     "store_sales_header": (q.store_sales_header, sql.STORE_SALES_HEADER, False),
     "store_sales_detail": (q.store_sales_detail, sql.STORE_SALES_DETAIL, False),
@@ -81,3 +82,32 @@ def test_matches_duckdb(spark, name, folder):
     actual = plan(spark, data_dir).collect()
     expected = duckdb_rows(data_dir, text)
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_distinct_customers_within_bound(spark, folder):
+    data_dir = delivery(folder)
+    exact = {row[0]: (row[1], row[2]) for row in duckdb_rows(data_dir, sql.EXACT_DISTINCT_CUSTOMERS_BY_YEAR)}
+    approx = {r.Year: (r.Customers, r.line_count) for r in q.approx_distinct_customers_by_year(spark, data_dir).collect()}
+    assert set(approx) == set(exact)
+    for year, (customers, lines) in approx.items():
+        assert lines == exact[year][1]
+        assert abs(customers - exact[year][0]) <= 0.05 * exact[year][0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_lead_time_quantiles_within_rank_error(spark, folder):
+    data_dir = delivery(folder)
+    groups: dict[str, list[int]] = {}
+    for category, lead in duckdb_rows(data_dir, sql.EXACT_LEAD_TIMES_BY_CATEGORY):
+        groups.setdefault(category, []).append(lead)
+    rows = q.approx_lead_time_quantiles_by_category(spark, data_dir).collect()
+    assert {r.ProductCategoryName for r in rows} == set(groups)
+    for r in rows:
+        values = groups[r.ProductCategoryName]
+        n = len(values)
+        assert r.OrderCount == n
+        for p, v in ((0.5, r.LeadTimeP50), (0.9, r.LeadTimeP90)):
+            assert v in values
+            assert sum(1 for x in values if x <= v) >= (p - 0.01) * n
+            assert sum(1 for x in values if x < v) <= (p + 0.01) * n
