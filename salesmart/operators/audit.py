@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.casts import as_date
+from salesmart.functions.measures import extended_price
 from salesmart.functions.rules import backfill
 from salesmart.functions.workdays import business_days_exact
 from salesmart.operators.conform import store_sales_header
@@ -144,3 +145,35 @@ def backfill_summary(store_products: DataFrame) -> DataFrame:
         .groupBy("stored_category", "ProductSubCategoryName", "ProductCategoryName")
         .agg(F.count(F.lit(1)).cast("bigint").alias("product_rows"))
     )
+
+
+def product_version_conflicts(raw_products: DataFrame) -> DataFrame:
+    """Products received more than once in differing versions, with what differs.
+
+    One row per ProductID carried by two or more distinct whole rows: how many
+    rows and versions, how many distinct list prices and colours, and the
+    price range. Identical repeats are not conflicts.
+    """
+    versions = raw_products.groupBy(*raw_products.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    per_product = versions.groupBy("ProductID").agg(
+        F.sum("_rows").cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),
+        F.countDistinct("ListPrice").cast("bigint").alias("distinct_list_prices"),
+        F.countDistinct(F.trim("Color")).cast("bigint").alias("distinct_colors"),
+        F.min("ListPrice").alias("min_list_price"),
+        F.max("ListPrice").alias("max_list_price"),
+    )
+    return per_product.where(F.col("distinct_versions") > 1)
+
+
+def discount_above_price(store_detail: DataFrame) -> DataFrame:
+    """Order lines whose per-unit discount exceeds the unit price, so their value is negative for a sale."""
+    return store_detail.where(F.col("UnitPriceDiscount") > F.col("UnitPrice")).select(
+        "SalesOrderID",
+        "SalesOrderDetailID",
+        "ProductID",
+        "OrderQty",
+        "UnitPrice",
+        "UnitPriceDiscount",
+        extended_price("OrderQty", "UnitPrice", "UnitPriceDiscount").alias("TotalLineExtendedPrice"),
+    )

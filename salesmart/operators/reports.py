@@ -311,6 +311,36 @@ def approx_lead_time_quantiles(lines: DataFrame, by: str = "ProductCategoryName"
     )
 
 
+def returns_by_year(orders: DataFrame) -> DataFrame:
+    """Returned units and value per order year and product: lines with a negative quantity."""
+    returned = orders.where(F.col("OrderQty") < 0)
+    return returned.groupBy(order_year("OrderDate").alias("Year"), "ProductID").agg(
+        _count_rows("return_lines"),
+        (-F.sum("OrderQty")).cast("bigint").alias("returned_units"),
+        _sum_revenue("ReturnedValue"),
+    )
+
+
+def account_concentration(store_header: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders and revenue per account, with the account's share of all orders.
+
+    Orders are distinct SalesOrderID of the headers (lines or not); revenue
+    comes from the published lines. The total is a scalar subquery, so no
+    row is paired with a total by a join.
+    """
+    order_accounts = store_header.groupBy("SalesOrderID").agg(F.max("AccountNumber").alias("AccountNumber"))
+    per_account = order_accounts.groupBy("AccountNumber").agg(_count_rows("order_count"))
+    revenue = orders.groupBy("AccountNumber").agg(_sum_revenue())
+    total_orders = order_accounts.agg(F.count(F.lit(1)).cast("double")).scalar()
+    joined = per_account.join(revenue, per_account["AccountNumber"].eqNullSafe(revenue["AccountNumber"]), "left")
+    return joined.select(
+        per_account["AccountNumber"],
+        "order_count",
+        "TotalRevenue",
+        (F.col("order_count").cast("double") / total_orders).alias("order_share"),
+    )
+
+
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``order_by``; planned as a distributed top-k, not a full sort."""
     return df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)

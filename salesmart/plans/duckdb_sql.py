@@ -449,3 +449,32 @@ EXACT_LEAD_TIMES_BY_CATEGORY = _q(
     "SELECT ProductCategoryName, LeadTimeInBusinessDays FROM lines"
     " WHERE ProductCategoryName IS NOT NULL AND LeadTimeInBusinessDays IS NOT NULL"
 )
+
+PRODUCT_VERSION_CONFLICTS = (
+    "SELECT ProductID, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_versions,"
+    " count(DISTINCT ListPrice) AS distinct_list_prices, count(DISTINCT trim(Color, ' ')) AS distinct_colors,"
+    " min(ListPrice) AS min_list_price, max(ListPrice) AS max_list_price"
+    " FROM (SELECT *, count(*) AS n FROM products GROUP BY ALL) GROUP BY ProductID HAVING count(*) > 1"
+)
+
+DISCOUNT_ABOVE_PRICE_LINES = (
+    "SELECT SalesOrderID, SalesOrderDetailID, ProductID, OrderQty, UnitPrice, UnitPriceDiscount,"
+    " CAST(OrderQty * (UnitPrice - UnitPriceDiscount) AS DECIMAL(31, 4)) AS TotalLineExtendedPrice"
+    " FROM sales_order_detail WHERE UnitPriceDiscount > UnitPrice"
+)
+
+RETURNS_BY_YEAR = _q(
+    "SELECT CAST(year(OrderDate) AS INTEGER) AS Year, ProductID, count(*) AS return_lines,"
+    " CAST(-sum(OrderQty) AS BIGINT) AS returned_units,"
+    " CAST(sum(TotalLineExtendedPrice) AS DECIMAL(38, 4)) AS ReturnedValue"
+    " FROM publish_orders WHERE OrderQty < 0 GROUP BY 1, 2"
+)
+
+ACCOUNT_CONCENTRATION = _q(
+    "SELECT a.AccountNumber, a.order_count, r.TotalRevenue,"
+    " CAST(a.order_count AS DOUBLE) / (SELECT count(DISTINCT SalesOrderID) FROM store_sales_header) AS order_share"
+    " FROM (SELECT AccountNumber, count(*) AS order_count FROM"
+    " (SELECT DISTINCT SalesOrderID, AccountNumber FROM store_sales_header) GROUP BY 1) a"
+    " LEFT JOIN (SELECT AccountNumber, CAST(sum(TotalLineExtendedPrice) AS DECIMAL(38, 4)) AS TotalRevenue"
+    " FROM publish_orders GROUP BY 1) r ON a.AccountNumber IS NOT DISTINCT FROM r.AccountNumber"
+)

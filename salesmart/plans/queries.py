@@ -337,3 +337,27 @@ def category_backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_lead_time_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.negative_lead_orders(_mart(spark, data_dir).store_sales_header)
+
+
+# ---- further reviews and reports ------------------------------------------------------------------
+
+
+def product_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products re-sent with a different price, colour or other attribute."""
+    return audit.product_version_conflicts(_mart(spark, data_dir).raw_products)
+
+
+def discount_above_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines discounted below zero."""
+    return audit.discount_above_price(_mart(spark, data_dir).store_sales_detail)
+
+
+def returns_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units and value per order year and product."""
+    return reports.returns_by_year(_mart(spark, data_dir).publish_orders())
+
+
+def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all orders, and revenue, per account."""
+    mart = _mart(spark, data_dir)
+    return reports.account_concentration(mart.store_sales_header, mart.publish_orders())

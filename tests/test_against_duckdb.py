@@ -71,6 +71,10 @@ CASES = {
     "lead_time_by_year": (q.lead_time_by_year, sql.LEAD_TIME_BY_YEAR, False),
     "lead_time_by_online_flag": (q.lead_time_by_online_flag, sql.LEAD_TIME_BY_ONLINE_FLAG, False),
     "revenue_by_sales_person_year": (q.revenue_by_sales_person_year, sql.REVENUE_BY_SALES_PERSON_YEAR, False),
+    "product_version_conflicts": (q.product_version_conflicts, sql.PRODUCT_VERSION_CONFLICTS, False),
+    "discount_above_price_lines": (q.discount_above_price_lines, sql.DISCOUNT_ABOVE_PRICE_LINES, False),
+    "returns_by_year": (q.returns_by_year, sql.RETURNS_BY_YEAR, False),
+    "account_concentration": (q.account_concentration, sql.ACCOUNT_CONCENTRATION, False),
 }
 
 
