@@ -6,7 +6,6 @@ from salesmart.sources.layers import (
     job_dir,
     register_layer,
     shared_dir,
-    table_counts,
     write_layer,
     write_table,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "read_extract",
     "register_layer",
     "shared_dir",
-    "table_counts",
     "write_csv",
     "write_layer",
     "write_table",

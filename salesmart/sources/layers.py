@@ -7,7 +7,6 @@ every run so that a rerun replaces rather than appends.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -27,16 +26,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
 
     Jobs keep durable tables and streaming checkpoints below it, so they
-    survive the loss of any executor. Only when the session names no such
-    folder (a laptop or a test) is a private one created and set.
+    survive the loss of any executor. A checkpoint folder set on the
+    SparkContext is used next. Only when neither exists (a laptop or a test)
+    is a private folder created and set as the checkpoint folder.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="salesmart-")
-    spark.conf.set(_CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "rdd"))
-    return local
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
@@ -65,9 +66,3 @@ def write_table(df: DataFrame, name: str, path: str, partition_by: list[str] | N
 def write_layer(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write every table of a layer under ``root``; returns each table read back."""
     return {name: write_table(df, name, f"{root}/{name}") for name, df in tables.items()}
-
-
-def table_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    """One row per named table with its row count as read back from storage."""
-    rows = [(name, spark.table(name).count()) for name in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
