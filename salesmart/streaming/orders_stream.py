@@ -30,10 +30,23 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return conform.store_sales_detail(reader.parquet(landing_dir))
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool):
+def _run(writer, checkpoint_dir: str, available_now: bool, state_partitions: int | None = None):
+    """Start the query; with ``available_now`` wait until it has processed what has landed.
+
+    ``state_partitions`` sets how many partitions hold aggregation state. It
+    is read once, when the query first starts, and then kept in the
+    checkpoint; the session's own setting is restored right after the start.
+    """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    spark = SparkSession.active()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -85,8 +98,14 @@ def revenue_by_color_year_stream(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    state_partitions: int = 16,
 ):
-    """Keep revenue per order year and known colour current in the table at ``table_dir``."""
+    """Keep revenue per order year and known colour current in the table at ``table_dir``.
+
+    Lines are joined and partially summed inside each task, so each batch
+    shuffles one row per group and task; the state holds one row per group,
+    which is why a few ``state_partitions`` suffice at any volume.
+    """
     joined = _lines_with_product(lines, store_header, store_products)
     totals = (
         joined.where(F.col("Color") != F.lit(COLOR_PLACEHOLDER))
@@ -94,7 +113,7 @@ def revenue_by_color_year_stream(
         .agg(F.sum("TotalLineExtendedPrice").cast("decimal(38,4)").alias("TotalRevenue"))
     )
     writer = totals.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir))
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(writer, checkpoint_dir, available_now, state_partitions)
 
 
 def avg_lead_time_by_category_stream(
@@ -104,6 +123,7 @@ def avg_lead_time_by_category_stream(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    state_partitions: int = 16,
 ):
     """Keep the mean exact lead time per category current in the table at ``table_dir``.
 
@@ -128,4 +148,4 @@ def avg_lead_time_by_category_stream(
         )
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir, finish))
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(writer, checkpoint_dir, available_now, state_partitions)
