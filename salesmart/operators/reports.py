@@ -325,16 +325,22 @@ def account_concentration(store_header: DataFrame, orders: DataFrame) -> DataFra
     """Orders and revenue per account, with the account's share of all orders.
 
     Orders are distinct SalesOrderID of the headers (lines or not); revenue
-    comes from the published lines. The total is a scalar subquery, so no
-    row is paired with a total by a join.
+    comes from the published lines. Both sides are summed per account and
+    combined by one more grouping (a null account is a group), so no join is
+    needed; the total is a scalar subquery.
     """
     order_accounts = store_header.groupBy("SalesOrderID").agg(F.max("AccountNumber").alias("AccountNumber"))
-    per_account = order_accounts.groupBy("AccountNumber").agg(_count_rows("order_count"))
-    revenue = orders.groupBy("AccountNumber").agg(_sum_revenue())
+    counted = order_accounts.groupBy("AccountNumber").agg(
+        _count_rows("order_count"), F.lit(None).cast("decimal(38,4)").alias("TotalRevenue")
+    )
+    revenue = orders.groupBy("AccountNumber").agg(F.lit(None).cast("bigint").alias("order_count"), _sum_revenue())
     total_orders = order_accounts.agg(F.count(F.lit(1)).cast("double")).scalar()
-    joined = per_account.join(revenue, per_account["AccountNumber"].eqNullSafe(revenue["AccountNumber"]), "left")
-    return joined.select(
-        per_account["AccountNumber"],
+    per_account = counted.unionByName(revenue).groupBy("AccountNumber").agg(
+        F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
+        F.sum("TotalRevenue").cast("decimal(38,4)").alias("TotalRevenue"),
+    )
+    return per_account.select(
+        "AccountNumber",
         "order_count",
         "TotalRevenue",
         (F.col("order_count").cast("double") / total_orders).alias("order_share"),
