@@ -92,21 +92,3 @@ class SalesMart:
     def lines_with_product(self, compat: bool = False) -> DataFrame:
         """Published lines joined to the published product master: the base of both questions."""
         return publish.join_orders_product(self.publish_orders(compat), self.publish_product)
-
-
-def from_tables(store: dict[str, DataFrame]) -> "PublishedInputs":
-    return PublishedInputs(store)
-
-
-class PublishedInputs:
-    """Publish-layer plans over already written store tables (lineage starts at storage)."""
-
-    def __init__(self, store: dict[str, DataFrame]):
-        self.store = store
-
-    @cached_property
-    def publish_product(self) -> DataFrame:
-        return publish.publish_product(self.store["store_products"])
-
-    def publish_orders(self, compat: bool = False) -> DataFrame:
-        return publish.publish_orders(self.store["store_sales_detail"], self.store["store_sales_header"], compat)
