@@ -25,6 +25,7 @@ def order_year(c: Column | str) -> Column:
 
 
 def order_month(c: Column | str) -> Column:
+    """Calendar month of a date; null stays null."""
     return F.month(_col(c))
 
 

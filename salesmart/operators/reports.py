@@ -61,6 +61,7 @@ def revenue_order(key: str) -> list[Column]:
 
 
 def rank_colors_in_year(revenue: DataFrame) -> DataFrame:
+    """Number colours within each year by revenue, highest first, null revenue last, ties to the smaller colour."""
     return rank_within(revenue, ["Year"], revenue_order("Color")).select("Year", "Color", "TotalRevenue", "rank")
 
 
@@ -100,6 +101,7 @@ def lead_time_by(lines: DataFrame, by: str, count_name: str = "OrderCount", orde
 
 
 def lead_time_by_year(orders: DataFrame) -> DataFrame:
+    """Mean lead time per order year over lines with a lead time, rounded half away from zero."""
     out = _lead_summary(orders.groupBy(order_year("OrderDate").alias("Year")), "OrderCount")
     return out.select("Year", rounded_mean("_total", "OrderCount").alias("AvgLeadTimeInBusinessDays"), "OrderCount")
 
@@ -126,12 +128,14 @@ def lead_time_by_online_flag(store_header: DataFrame, store_detail: DataFrame, c
 
 
 def revenue_by_category_year(lines: DataFrame) -> DataFrame:
+    """Revenue and line count per order year and category; null and '' are groups of their own."""
     return lines.groupBy(order_year("OrderDate").alias("Year"), "ProductCategoryName").agg(
         _sum_revenue(), _count_rows("line_count")
     )
 
 
 def revenue_by_year_month(orders: DataFrame) -> DataFrame:
+    """Revenue, line count and distinct orders per order year and month; a null date is one group."""
     return orders.groupBy(order_year("OrderDate").alias("Year"), order_month("OrderDate").alias("Month")).agg(
         _sum_revenue(),
         _count_rows("line_count"),
@@ -153,6 +157,7 @@ def cumulative_revenue_by_month(orders: DataFrame) -> DataFrame:
 
 
 def revenue_by_sales_person_year(orders: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per order year and salesperson; null is a group."""
     return orders.groupBy(order_year("OrderDate").alias("Year"), "SalesPersonID").agg(
         _sum_revenue(), F.countDistinct("SalesOrderID").cast("bigint").alias("OrderCount")
     )
@@ -211,6 +216,7 @@ def top_customers(orders: DataFrame, n: int = 100) -> DataFrame:
 
 
 def top_products_per_year(orders: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue per order year, ties to the smaller id."""
     per_product = (
         orders.where(F.col("ProductID").isNotNull())
         .groupBy(order_year("OrderDate").alias("Year"), "ProductID")
@@ -347,6 +353,42 @@ def account_concentration(store_header: DataFrame, orders: DataFrame) -> DataFra
     )
 
 
+def sales_summary(lines: DataFrame) -> DataFrame:
+    """One row per order year, colour and category: revenue, lead-time sum and lead-time count.
+
+    Both questions can be answered from this small table, so a job that
+    needs both reads and joins the order lines once.
+    """
+    return lines.groupBy(order_year("OrderDate").alias("Year"), "Color", "ProductCategoryName").agg(
+        _sum_revenue(),
+        F.sum(LEAD).alias("LeadTimeTotal"),
+        F.count(LEAD).cast("bigint").alias("LeadTimeCount"),
+    )
+
+
+def top_color_from_summary(summary: DataFrame) -> DataFrame:
+    """Question 1 from a sales summary: sums of partial sums equal the sums over lines."""
+    revenue = (
+        where_known(summary, "Color")
+        .groupBy("Year", "Color")
+        .agg(F.sum("TotalRevenue").cast("decimal(38,4)").alias("TotalRevenue"))
+    )
+    return top_color_per_year(revenue)
+
+
+def lead_time_from_summary(summary: DataFrame) -> DataFrame:
+    """Question 2 from a sales summary: the rounded mean of summed lead times over summed counts."""
+    out = (
+        summary.where(F.col("ProductCategoryName").isNotNull())
+        .groupBy("ProductCategoryName")
+        .agg(F.sum("LeadTimeTotal").alias("_total"), F.sum("LeadTimeCount").cast("bigint").alias("OrderCount"))
+        .where(F.col("OrderCount") > 0)
+    )
+    return out.select(
+        "ProductCategoryName", rounded_mean("_total", "OrderCount").alias("AvgLeadTimeInBusinessDays"), "OrderCount"
+    ).orderBy(F.col("AvgLeadTimeInBusinessDays").desc(), F.col("ProductCategoryName").asc())
+
+
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``order_by``; planned as a distributed top-k, not a full sort."""
     return df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)

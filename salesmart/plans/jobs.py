@@ -167,9 +167,11 @@ def build(spark: SparkSession, data_dir: str, warehouse: str | None = None, comp
     """The nightly job end to end; returns every persisted table and both answers, read back.
 
     Reads the three extracts with declared schemas, registers the raw views,
-    writes the store layer, publishes from the written store tables, writes
-    the publish layer and both answers. ``compat=True`` publishes the order
-    lines and question 2 as the original job computed them.
+    writes the store layer, publishes from the written store tables and
+    writes the publish layer. The published lines are then read and joined
+    once, into a small summary per order year, colour and category, from
+    which both answers are written. ``compat=True`` publishes the order lines
+    and question 2 as the original job computed them.
     """
     warehouse = warehouse or warehouse_dir(spark)
     mart = SalesMart(spark, data_dir)
@@ -186,15 +188,17 @@ def build(spark: SparkSession, data_dir: str, warehouse: str | None = None, comp
     )
     lines = publish.join_orders_product(published[orders_name], published["publish_product"])
     suffix = "_compat" if compat else ""
+    summaries = persist(spark, {f"sales_summary{suffix}": reports.sales_summary(lines)}, warehouse)
+    summary = summaries[f"sales_summary{suffix}"]
     answers = persist(
         spark,
         {
-            "answer_top_color_per_year": reports.top_color_per_year(reports.revenue_by_year(lines, "Color")),
-            f"answer_avg_lead_time_by_category{suffix}": reports.lead_time_by(lines, "ProductCategoryName"),
+            "answer_top_color_per_year": reports.top_color_from_summary(summary),
+            f"answer_avg_lead_time_by_category{suffix}": reports.lead_time_from_summary(summary),
         },
         warehouse,
     )
-    return {**store, **published, **answers}
+    return {**store, **published, **summaries, **answers}
 
 
 def sales_mart_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

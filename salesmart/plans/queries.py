@@ -55,16 +55,19 @@ def store_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product description and colour without outer spaces; blanks become '' and tabs or no-break spaces stay."""
     raw = _mart(spark, data_dir).raw_products
     return raw.select("ProductID", clean_text("ProductDesc").alias("ProductDesc"), clean_text("Color").alias("Color"))
 
 
 def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salesperson id text beside its integer value: the integer part of plain decimal text, null for anything else or beyond 32 bits."""
     raw = _mart(spark, data_dir).raw_sales_header
     return raw.select("SalesOrderID", "SalesPersonID", as_int("SalesPersonID").alias("SalesPersonIDValue"))
 
 
 def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and ship date text beside the dates they give; unreadable or impossible dates give null."""
     raw = _mart(spark, data_dir).raw_sales_header
     return raw.select(
         "SalesOrderID",
@@ -76,16 +79,19 @@ def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online-order flag text beside its boolean: true only for the exact text 'True'."""
     raw = _mart(spark, data_dir).raw_sales_header
     return raw.select("SalesOrderID", "OnlineOrderFlag", as_flag("OnlineOrderFlag").alias("OnlineOrderFlagValue"))
 
 
 def fill_missing_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product colour with null replaced by 'N/A'; blanks and other values unchanged."""
     store = _mart(spark, data_dir).store_products
     return store.select("ProductID", fill_missing("Color").alias("Color"))
 
 
 def backfill_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored category and subcategory of every product beside the category the rules give."""
     store = _mart(spark, data_dir).store_products
     return store.select(
         "ProductID",
@@ -96,6 +102,7 @@ def backfill_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_extended_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extended price of every order line, quantity times unit price less the per-unit discount."""
     detail = _mart(spark, data_dir).store_sales_detail
     return detail.select(
         "SalesOrderDetailID",
@@ -140,6 +147,7 @@ def business_days_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_year_of_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year of each order date, the grouping key of the colour report."""
     header = _mart(spark, data_dir).store_sales_header
     return header.select("SalesOrderID", "OrderDate", order_year("OrderDate").alias("Year"))
 
@@ -148,39 +156,48 @@ def order_year_of_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published product master: colours filled, categories derived where missing."""
     return _mart(spark, data_dir).publish_product
 
 
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published order lines: lines joined to headers with exact lead time and line price."""
     return _mart(spark, data_dir).publish_orders()
 
 
 def publish_orders_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published order lines as the older job computed them: approximate lead time, no SalesOrderID."""
     return _mart(spark, data_dir).publish_orders(compat=True)
 
 
 def join_detail_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines joined with their typed headers, before any derived value."""
     mart = _mart(spark, data_dir)
     return publish.join_detail_header(mart.store_sales_detail, mart.store_sales_header)
 
 
 def join_orders_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published lines with the colour, category and subcategory of their product: the base of the reports."""
     return _mart(spark, data_dir).lines_with_product()
 
 
 def filter_known_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published products whose colour is known (neither null nor 'N/A')."""
     return where_known(_mart(spark, data_dir).publish_product, "Color")
 
 
 def filter_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report base rows with both a category and a lead time, the rows question 2 averages."""
     return where_present(_mart(spark, data_dir).lines_with_product(), "ProductCategoryName", "LeadTimeInBusinessDays")
 
 
 def preview_publish_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five published products with the smallest ProductID."""
     return reports.preview(_mart(spark, data_dir).publish_product, "ProductID")
 
 
 def preview_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five published order lines with the smallest SalesOrderDetailID."""
     return reports.preview(_mart(spark, data_dir).publish_orders(), "SalesOrderDetailID")
 
 
@@ -188,10 +205,12 @@ def preview_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_color_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded revenue per order year and known colour, the input of question 1."""
     return reports.revenue_by_year(_mart(spark, data_dir).lines_with_product(), "Color")
 
 
 def rank_colors_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colours numbered within each order year by revenue, highest first, ties to the smaller colour."""
     return reports.rank_colors_in_year(revenue_by_color_year(spark, data_dir))
 
 
@@ -211,35 +230,43 @@ def avg_lead_time_by_category_compat(spark: SparkSession, data_dir: str) -> Data
 
 
 def revenue_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per known colour over all years, with its rank."""
     return reports.revenue_by_color(_mart(spark, data_dir).lines_with_product())
 
 
 def color_revenue_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known colour's share of its order year's revenue."""
     return reports.color_revenue_share(revenue_by_color_year(spark, data_dir))
 
 
 def color_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per colour against the same colour's revenue in the calendar year before."""
     return reports.color_revenue_yoy(revenue_by_color_year(spark, data_dir))
 
 
 def revenue_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and line count per order year and published category."""
     return reports.revenue_by_category_year(_mart(spark, data_dir).lines_with_product())
 
 
 def lead_time_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean exact lead time per product subcategory, over order lines."""
     return reports.lead_time_by(_mart(spark, data_dir).lines_with_product(), "ProductSubCategoryName", order=False)
 
 
 def lead_time_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean exact lead time per order year, over order lines."""
     return reports.lead_time_by_year(_mart(spark, data_dir).publish_orders())
 
 
 def lead_time_by_online_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean exact lead time of online versus other orders, each order counted once."""
     mart = _mart(spark, data_dir)
     return reports.lead_time_by_online_flag(mart.store_sales_header, mart.store_sales_detail)
 
 
 def approx_lead_time_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile lead time per category, with the exact line count."""
     return reports.approx_lead_time_quantiles(_mart(spark, data_dir).lines_with_product())
 
 
@@ -247,44 +274,54 @@ def approx_lead_time_quantiles_by_category(spark: SparkSession, data_dir: str) -
 
 
 def revenue_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, lines and distinct orders per order month."""
     return reports.revenue_by_year_month(_mart(spark, data_dir).publish_orders())
 
 
 def cumulative_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month revenue and year-to-date revenue at the end of each order month."""
     return reports.cumulative_revenue_by_month(_mart(spark, data_dir).publish_orders())
 
 
 def revenue_by_sales_person_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per salesperson and order year."""
     return reports.revenue_by_sales_person_year(_mart(spark, data_dir).publish_orders())
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers with the highest revenue, ranked."""
     return reports.top_customers(_mart(spark, data_dir).publish_orders(), n=100)
 
 
 def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in each order year, ranked."""
     return reports.top_products_per_year(_mart(spark, data_dir).publish_orders(), n=10)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: lines, subtotal, freight taken once, and total due."""
     return reports.order_totals(_mart(spark, data_dir).publish_orders())
 
 
 def freight_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight charged per order year, each order counted once."""
     return reports.freight_by_year(_mart(spark, data_dir).store_sales_header)
 
 
 def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders (no ship date delivered) with their line count and open line value."""
     mart = _mart(spark, data_dir)
     return reports.unshipped_orders(mart.raw_sales_header, mart.store_sales_detail)
 
 
 def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product sold: lines, units and revenue, and whether the product master knows it."""
     mart = _mart(spark, data_dir)
     return reports.product_sales(mart.publish_orders(), mart.store_products)
 
 
 def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per order year, with the exact line count."""
     return reports.approx_distinct_customers_by_year(_mart(spark, data_dir).publish_orders())
 
 
@@ -292,28 +329,34 @@ def approx_distinct_customers_by_year(spark: SparkSession, data_dir: str) -> Dat
 
 
 def primary_key_audit_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids that are null or carried by several rows, with row and version counts."""
     return audit.key_violations(_mart(spark, data_dir).raw_products, "ProductID")
 
 
 def primary_key_audit_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids that are null or carried by several header rows, with row and version counts."""
     return audit.key_violations(_mart(spark, data_dir).raw_sales_header, "SalesOrderID")
 
 
 def primary_key_audit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line ids that are null or carried by several line rows, with row and version counts."""
     return audit.key_violations(_mart(spark, data_dir).raw_sales_detail, "SalesOrderDetailID")
 
 
 def foreign_key_audit_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids used by lines but absent from the headers: the lines the header join drops."""
     mart = _mart(spark, data_dir)
     return audit.orphans(mart.store_sales_detail, mart.store_sales_header, "SalesOrderID")
 
 
 def foreign_key_audit_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids used by lines but absent from the product master."""
     mart = _mart(spark, data_dir)
     return audit.orphans(mart.store_sales_detail, mart.store_products, "ProductID")
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers no line refers to, which vanish from the published order table."""
     mart = _mart(spark, data_dir)
     return audit.headers_without_lines(mart.store_sales_header, mart.store_sales_detail)
 
@@ -332,10 +375,12 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For products lacking a category: which subcategories got which category, and how many rows."""
     return audit.backfill_summary(_mart(spark, data_dir).store_products)
 
 
 def negative_lead_time_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders shipped before they were ordered, with days early and the weekday count."""
     return audit.negative_lead_orders(_mart(spark, data_dir).store_sales_header)
 
 
