@@ -1,7 +1,7 @@
 """Declared layouts of the three sales extracts and of the typed store layer.
 
 The raw schemas are bound to delivered files by position, never by header
-name, so the order of the fields below is part of the contract with the
+name, so the order of the fields below is part of the agreement with the
 sender. Keys are 64-bit because order and line ids outgrow 32 bits at volume.
 """
 
