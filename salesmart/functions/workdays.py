@@ -41,7 +41,7 @@ def business_days_exact(start: Column | str, end: Column | str) -> Column:
 
 
 def business_days_compat(start: Column | str, end: Column | str) -> Column:
-    """The approximate count of the original job, kept to reproduce its figures.
+    """The older approximate count, kept so historical figures can be reproduced.
 
     With d the calendar days from start to end: d - 2*floor(d/7), less one if
     start is a Sunday and less one if end is a Saturday. It misses a weekend

@@ -62,7 +62,7 @@ def publish_orders(store_detail: DataFrame, store_header: DataFrame, compat: boo
 
     The lead time depends only on the header, so it is computed once per
     header row before the join instead of once per line. ``compat=True``
-    reproduces the original job: approximate lead time and no SalesOrderID.
+    reproduces the older layout: approximate lead time and no SalesOrderID.
     """
     header = store_header.select(
         "SalesOrderID",

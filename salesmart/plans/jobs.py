@@ -171,7 +171,7 @@ def build(spark: SparkSession, data_dir: str, warehouse: str | None = None, comp
     writes the publish layer. The published lines are then read and joined
     once, into a small summary per order year, colour and category, from
     which both answers are written. ``compat=True`` publishes the order lines
-    and question 2 as the original job computed them.
+    and question 2 as the original approximation.
     """
     warehouse = warehouse or warehouse_dir(spark)
     mart = SalesMart(spark, data_dir)
@@ -208,7 +208,7 @@ def sales_mart_build(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def sales_mart_build_compat(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Whole job as originally computed; returns question 2 in that form (question 1 is written beside it)."""
+    """Whole job with the older approximate lead time; returns question 2 in that form (question 1 is written beside it)."""
     tables = build(spark, data_dir, warehouse, compat=True)
     return tables["answer_avg_lead_time_by_category_compat"].orderBy(
         F.col("AvgLeadTimeInBusinessDays").desc(), F.col("ProductCategoryName").asc()

@@ -121,7 +121,7 @@ def business_days_exact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_days_compat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's approximate count for every header row."""
+    """The older approximate count for every header row."""
     return _header_lead_time(spark, data_dir, business_days_compat)
 
 
@@ -166,7 +166,7 @@ def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_orders_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published order lines as the older job computed them: approximate lead time, no SalesOrderID."""
+    """Published order lines in the older form: approximate lead time, no SalesOrderID."""
     return _mart(spark, data_dir).publish_orders(compat=True)
 
 
@@ -225,7 +225,7 @@ def avg_lead_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_lead_time_by_category_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Question 2 with the original job's approximate lead time."""
+    """Question 2 with the older approximate lead time."""
     return reports.lead_time_by(_mart(spark, data_dir).lines_with_product(compat=True), "ProductCategoryName")
 
 
