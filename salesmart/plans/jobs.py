@@ -171,7 +171,7 @@ def build(spark: SparkSession, data_dir: str, warehouse: str | None = None, comp
     writes the publish layer. The published lines are then read and joined
     once, into a small summary per order year, colour and category, from
     which both answers are written. ``compat=True`` publishes the order lines
-    and question 2 as the original approximation.
+    and question 2 with the older approximate lead time.
     """
     warehouse = warehouse or warehouse_dir(spark)
     mart = SalesMart(spark, data_dir)
