@@ -250,15 +250,17 @@ def freight_by_year(store_header: DataFrame) -> DataFrame:
 def unshipped_orders(raw_header: DataFrame, store_detail: DataFrame) -> DataFrame:
     """Orders whose delivered ship date is null, with their line count and open line value.
 
-    Unreadable ship-date text is not unshipped. Lines are summed per order
-    before the join, and that aggregate's partitioning feeds the join.
+    Unreadable ship-date text is not unshipped. Lines are first restricted to
+    open orders by a semi-join (a broadcast filter while the open orders are
+    few), then summed per order; that aggregate's partitioning feeds the join.
     """
     open_orders = (
         store_sales_header(raw_header.where(F.col("ShipDate").isNull()))
         .groupBy("SalesOrderID")
         .agg(F.max("OrderDate").alias("OrderDate"))
     )
-    lines = store_detail.groupBy("SalesOrderID").agg(
+    open_lines = store_detail.join(open_orders.select("SalesOrderID"), "SalesOrderID", "left_semi")
+    lines = open_lines.groupBy("SalesOrderID").agg(
         _count_rows("line_count"),
         F.sum(extended_price("OrderQty", "UnitPrice", "UnitPriceDiscount")).cast("decimal(38,4)").alias("OpenAmount"),
     )
