@@ -478,3 +478,14 @@ ACCOUNT_CONCENTRATION = _q(
     " LEFT JOIN (SELECT AccountNumber, CAST(sum(TotalLineExtendedPrice) AS DECIMAL(38, 4)) AS TotalRevenue"
     " FROM publish_orders GROUP BY 1) r ON a.AccountNumber IS NOT DISTINCT FROM r.AccountNumber"
 )
+
+LAYER_VIEWS = _q(
+    "SELECT 'raw_products' AS view_name, count(*) AS row_count FROM products"
+    " UNION ALL SELECT 'raw_sales_header', count(*) FROM sales_order_header"
+    " UNION ALL SELECT 'raw_sales_detail', count(*) FROM sales_order_detail"
+    " UNION ALL SELECT 'store_products', count(*) FROM store_products"
+    " UNION ALL SELECT 'store_sales_header', count(*) FROM store_sales_header"
+    " UNION ALL SELECT 'store_sales_detail', count(*) FROM store_sales_detail"
+    " UNION ALL SELECT 'publish_product', count(*) FROM publish_product"
+    " UNION ALL SELECT 'publish_orders', count(*) FROM publish_orders"
+)

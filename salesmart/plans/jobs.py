@@ -89,6 +89,21 @@ def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register every layer as a session view and count each through SQL on its name.
+
+    Views: raw_products, raw_sales_header, raw_sales_detail, store_products,
+    store_sales_header, store_sales_detail, publish_product, publish_orders.
+    One row per view with its row count; all counts run as one Spark job.
+    """
+    mart = SalesMart(spark, data_dir)
+    layers = {**mart.raw_layer(), **mart.store_layer(), **mart.publish_layer()}
+    register_layer(layers)
+    return _union(
+        [spark.sql(f"SELECT '{name}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}") for name in layers]
+    )
+
+
 def _key_stats(df: DataFrame, key: str, orphan: str | None = None) -> DataFrame:
     """One row: row count, repeated non-null keys, rows with a null key, and orphan rows.
 

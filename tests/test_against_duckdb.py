@@ -34,6 +34,7 @@ CASES = {
     "business_days_exact_lineitem": (q.business_days_lineitem, sql.BUSINESS_DAYS_EXACT_LINEITEM, False),
     "order_year": (q.order_year_of_orders, sql.ORDER_YEAR, False),
     "raw_layer_load": (jobs.raw_layer_load, sql.RAW_LAYER_LOAD, False),
+    "layer_views": (jobs.layer_views, sql.LAYER_VIEWS, False),
     "layer_tables": (jobs.layer_tables, sql.LAYER_TABLES, False),
     "store_layer_build": (jobs.store_layer_build, sql.STORE_LAYER_BUILD, False),
     "store_products": (q.store_products, sql.STORE_PRODUCTS, False),
