@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import conform, publish
 from salesmart.schemas import EXTRACTS
-from salesmart.sources.extracts import read_extract
+from salesmart.sources.extracts import read_csv, read_extract
 
 
 def extract_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -25,17 +25,29 @@ class SalesMart:
     """Raw, store and publish layers of one delivery, built on demand.
 
     ``fmt`` is the delivery format of the three extracts ("parquet" or
-    "csv"); either way the declared schemas bind by position.
+    "csv"); either way the declared schemas bind by position. With
+    ``infer=True`` (CSV only) the reader infers each column's type instead,
+    at the cost of an extra pass over each file; columns are still named by
+    position, and the store layer brings whatever types were inferred to the
+    store schema. Inference reads 'true' as a boolean, so such a flag counts
+    as set, unlike with the declared text schema.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", infer: bool = False):
+        if infer and fmt != "csv":
+            raise ValueError("type inference applies to CSV deliveries only")
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.infer = infer
 
     def _raw(self, extract: str) -> DataFrame:
         _, _, schema, _ = EXTRACTS[extract]
-        return read_extract(self.spark, extract_path(self.data_dir, extract, self.fmt), schema, self.fmt)
+        path = extract_path(self.data_dir, extract, self.fmt)
+        if self.infer:
+            inferred = read_csv(self.spark, path)
+            return inferred.toDF(*schema.fieldNames()[: len(inferred.columns)])
+        return read_extract(self.spark, path, schema, self.fmt)
 
     # Raw layer: the extracts as delivered, typed only by their declared schemas.
     @cached_property

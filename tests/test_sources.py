@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import conform
 from salesmart.plans import queries as q
 from salesmart.plans.mart import SalesMart
-from salesmart.schemas import RAW_SALES_HEADER
+from salesmart.schemas import RAW_SALES_HEADER, STORE_PRODUCTS, STORE_SALES_DETAIL, STORE_SALES_HEADER
 from salesmart.sources.extracts import read_csv, write_csv
 from salesmart.operators.reports import revenue_by_year, top_color_per_year
 from tests.conftest import delivery
@@ -60,3 +60,15 @@ def test_csv_delivery_answers_like_parquet(spark, tmp_path):
     assert mart.store_sales_header.where(F.col("OrderDate").isNotNull()).count() == (
         q.store_sales_header(spark, source).where(F.col("OrderDate").isNotNull()).count()
     )
+
+
+def test_inferred_csv_delivery_reaches_the_store_schema(spark, tmp_path):
+    source = delivery("sf0.001")
+    for name in ("products", "sales_order_header", "sales_order_detail"):
+        write_csv(spark.read.parquet(f"{source}/{name}.parquet"), str(tmp_path / f"{name}.csv"))
+    mart = SalesMart(spark, str(tmp_path), fmt="csv", infer=True)
+    assert mart.store_products.schema.simpleString() == STORE_PRODUCTS.simpleString()
+    assert mart.store_sales_header.schema.simpleString() == STORE_SALES_HEADER.simpleString()
+    assert mart.store_sales_detail.schema.simpleString() == STORE_SALES_DETAIL.simpleString()
+    answer = top_color_per_year(revenue_by_year(mart.lines_with_product(), "Color")).collect()
+    assert answer == q.top_color_per_year(spark, source).collect()
