@@ -51,14 +51,38 @@ def _qualified(spark: SparkSession, name: str) -> str:
     return f"{spark.catalog.currentDatabase()}.{name}"
 
 
-def persist(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
-    """Write each table to ``<warehouse>/<name>`` as a named Parquet table; returns them read back."""
+def persist(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    warehouse: str,
+    buckets: dict[str, tuple[int, str]] | None = None,
+) -> dict[str, DataFrame]:
+    """Write each table to ``<warehouse>/<name>`` as a named Parquet table; returns them read back.
+
+    ``buckets`` maps a table name to (bucket count, column) for tables to be
+    written bucketed.
+    """
+    buckets = buckets or {}
     return {
-        name: write_table(df, _qualified(spark, name), f"{warehouse.rstrip('/')}/{name}")
+        name: write_table(df, _qualified(spark, name), f"{warehouse.rstrip('/')}/{name}", bucket_by=buckets.get(name))
         for name, df in tables.items()
     }
 
 
+def order_bucketing(order_buckets: int | None) -> dict[str, tuple[int, str]]:
+    """Bucket the store header and lines alike on SalesOrderID, or nothing when ``order_buckets`` is None.
+
+    Bucketing makes the header join of the publish step, and any later join
+    or grouping of the two on SalesOrderID, free of shuffles. It suits order
+    keys without extreme skew: a bucketed join runs each bucket as one task,
+    so a single order holding a large share of lines is not split at runtime
+    the way adaptive skew handling splits a shuffled join. Off by default.
+    """
+    if not order_buckets:
+        return {}
+    return {name: (order_buckets, "SalesOrderID") for name in ("store_sales_header", "store_sales_detail")}
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -165,11 +189,17 @@ def store_layer_build(spark: SparkSession, data_dir: str, warehouse: str | None
     return _union(rows)
 
 
-def layer_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Persist the store and publish layers as Parquet tables; report row counts read back."""
+def layer_tables(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, order_buckets: int | None = None
+) -> DataFrame:
+    """Persist the store and publish layers as Parquet tables; report row counts read back.
+
+    ``order_buckets`` optionally buckets the store header and lines on
+    SalesOrderID (see ``order_bucketing``).
+    """
     warehouse = warehouse or warehouse_dir(spark)
     mart = SalesMart(spark, data_dir)
-    store = persist(spark, mart.store_layer(), warehouse)
+    store = persist(spark, mart.store_layer(), warehouse, order_bucketing(order_buckets))
     published = {
         "publish_product": publish.publish_product(store["store_products"]),
         "publish_orders": publish.publish_orders(store["store_sales_detail"], store["store_sales_header"]),
@@ -178,7 +208,13 @@ def layer_tables(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     return counts_read_back(spark, [*store, *published])
 
 
-def build(spark: SparkSession, data_dir: str, warehouse: str | None = None, compat: bool = False) -> dict[str, DataFrame]:
+def build(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    compat: bool = False,
+    order_buckets: int | None = None,
+) -> dict[str, DataFrame]:
     """The nightly job end to end; returns every persisted table and both answers, read back.
 
     Reads the three extracts with declared schemas, registers the raw views,
@@ -186,12 +222,14 @@ def build(spark: SparkSession, data_dir: str, warehouse: str | None = None, comp
     writes the publish layer. The published lines are then read and joined
     once, into a small summary per order year, colour and category, from
     which both answers are written. ``compat=True`` publishes the order lines
-    and question 2 with the older approximate lead time.
+    and question 2 with the older approximate lead time. ``order_buckets``
+    optionally buckets the store header and lines on SalesOrderID (see
+    ``order_bucketing``).
     """
     warehouse = warehouse or warehouse_dir(spark)
     mart = SalesMart(spark, data_dir)
     register_layer(mart.raw_layer())
-    store = persist(spark, mart.store_layer(), warehouse)
+    store = persist(spark, mart.store_layer(), warehouse, order_bucketing(order_buckets))
     orders_name = "publish_orders_compat" if compat else "publish_orders"
     published = persist(
         spark,

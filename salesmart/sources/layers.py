@@ -50,15 +50,26 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def write_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame,
+    name: str,
+    path: str,
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> DataFrame:
     """Write ``df`` as the Parquet-backed named table ``name`` at ``path``, replacing any earlier run.
 
-    Returns the table as read back from storage, so later steps start from
-    the written files instead of recomputing the lineage.
+    ``bucket_by=(n, column)`` writes n buckets hashed and sorted on the
+    column, so later joins and groupings on it between tables bucketed alike
+    need no shuffle. Returns the table as read back from storage, so later
+    steps start from the written files instead of recomputing the lineage.
     """
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, column = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 

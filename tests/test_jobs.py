@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
+from salesmart.operators import publish
 from salesmart.plans import jobs
 from salesmart.plans import queries as q
 from tests.conftest import delivery
@@ -43,3 +47,20 @@ def test_quarantine_and_valid_rows_make_up_the_input(spark, tmp_path):
     quarantined = jobs.header_validation_quarantine(spark, data_dir, warehouse).count()
     valid = spark.read.parquet(str(tmp_path / "warehouse" / "store_sales_header_valid")).count()
     assert valid + quarantined == spark.read.parquet(f"{data_dir}/sales_order_header.parquet").count()
+
+
+def test_order_buckets_make_the_publish_join_shuffle_free(spark, tmp_path):
+    data_dir = delivery("sf0.001")
+    tables = jobs.build(spark, data_dir, str(tmp_path / "warehouse"), order_buckets=4)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = publish.publish_orders(tables["store_sales_detail"], tables["store_sales_header"])
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            plan.explain()
+        text = out.getvalue()
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        assert _rows(plan) == _rows(q.publish_orders(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
