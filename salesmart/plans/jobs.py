@@ -20,23 +20,20 @@ from salesmart.sources.layers import job_dir, register_layer, write_table
 
 # SQL text of question 1 over the published views: the top colour per order year.
 TOP_COLOR_PER_YEAR_SQL = """
-WITH revenue AS (
-    SELECT year(o.OrderDate) AS Year,
-           p.Color,
-           SUM(o.TotalLineExtendedPrice) AS TotalRevenue
-    FROM publish_orders o
-    JOIN publish_product p ON o.ProductID = p.ProductID
-    WHERE p.Color <> 'N/A'
-    GROUP BY year(o.OrderDate), p.Color
-),
-ranked AS (
-    SELECT Year, Color, TotalRevenue,
-           ROW_NUMBER() OVER (PARTITION BY Year ORDER BY TotalRevenue DESC NULLS LAST, Color ASC) AS rn
-    FROM revenue
-)
 SELECT Year, Color, CAST(ROUND(TotalRevenue, 2) AS DECIMAL(37, 2)) AS TotalRevenue
-FROM ranked
-WHERE rn = 1
+FROM (
+    SELECT year(OrderDate) AS Year,
+           Color,
+           SUM(TotalLineExtendedPrice) AS TotalRevenue,
+           ROW_NUMBER() OVER (
+               PARTITION BY year(OrderDate)
+               ORDER BY SUM(TotalLineExtendedPrice) DESC NULLS LAST, Color ASC
+           ) AS position
+    FROM publish_orders JOIN publish_product USING (ProductID)
+    WHERE Color <> 'N/A'
+    GROUP BY year(OrderDate), Color
+)
+WHERE position = 1
 ORDER BY Year ASC NULLS FIRST
 """
 
