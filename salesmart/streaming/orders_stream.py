@@ -36,6 +36,8 @@ def _run(writer, checkpoint_dir: str, available_now: bool, state_partitions: int
     ``state_partitions`` sets how many partitions hold aggregation state. It
     is read once, when the query first starts, and then kept in the
     checkpoint; the session's own setting is restored right after the start.
+    Start queries of one session from one thread, since the setting is
+    session-wide for that moment.
     """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
