@@ -6,7 +6,7 @@ rows reaches the shuffle as one partial count per task, never as its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.casts import as_date
@@ -177,3 +177,34 @@ def discount_above_price(store_detail: DataFrame) -> DataFrame:
         "UnitPriceDiscount",
         extended_price("OrderQty", "UnitPrice", "UnitPriceDiscount").alias("TotalLineExtendedPrice"),
     )
+
+
+def late_arrivals(lines: DataFrame, key: str = "SalesOrderID", chunk_rows: int = 1_000_000) -> DataFrame:
+    """Rows whose ``key`` is smaller than the largest ``key`` delivered before them.
+
+    ``lines`` carries ``delivery_file`` and ``delivery_row``; delivery order is
+    by file, then row. The running maximum is computed in chunks of
+    ``chunk_rows`` consecutive rows: one small table holds each chunk's
+    maximum and the maximum of all chunks before it, and inside a chunk a
+    window over at most ``chunk_rows`` rows gives the maximum of the rows
+    before. No task ever holds more than one chunk of rows.
+    """
+    chunked = lines.withColumn("_chunk", F.floor(F.col("delivery_row") / F.lit(chunk_rows)).cast("bigint"))
+    chunk_max = chunked.groupBy("delivery_file", "_chunk").agg(F.max(key).alias("_chunk_max"))
+    before_chunk = Window.orderBy("delivery_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_prefix = chunk_max.select(
+        "delivery_file", "_chunk", F.max("_chunk_max").over(before_chunk).alias("_before_chunk")
+    )
+    before_row = (
+        Window.partitionBy("delivery_file", "_chunk").orderBy("delivery_row").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranked = chunked.withColumn("_before_row", F.max(key).over(before_row))
+    joined = ranked.join(chunk_prefix, ["delivery_file", "_chunk"], "inner")
+    newest_before = F.greatest("_before_chunk", "_before_row")
+    return joined.where(F.col(key) < newest_before).select(
+        "delivery_file",
+        "delivery_row",
+        key,
+        *[c for c in lines.columns if c not in ("delivery_file", "delivery_row", key)],
+        newest_before.alias(f"newest_{key}_before"),
+    )

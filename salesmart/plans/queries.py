@@ -26,7 +26,9 @@ from salesmart.functions import (
     where_present,
 )
 from salesmart.operators import audit, publish, reports
-from salesmart.plans.mart import SalesMart
+from salesmart.plans.mart import SalesMart, extract_path
+from salesmart.schemas import RAW_SALES_DETAIL, RAW_SALES_HEADER
+from salesmart.sources.extracts import read_extract_with_position
 
 
 def _mart(spark: SparkSession, data_dir: str) -> SalesMart:
@@ -406,3 +408,18 @@ def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all orders, and revenue, per account."""
     mart = _mart(spark, data_dir)
     return reports.account_concentration(mart.store_sales_header, mart.publish_orders())
+
+
+def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines delivered after a line with a higher line id: late or re-sent lines, in delivery order."""
+    lines = read_extract_with_position(spark, extract_path(data_dir, "sales_order_detail"), RAW_SALES_DETAIL)
+    columns = ["delivery_file", "delivery_row", "SalesOrderDetailID", "SalesOrderID", "ProductID"]
+    return audit.late_arrivals(lines.select(*columns), key="SalesOrderDetailID")
+
+
+def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers delivered after a header with a higher order id: orders that arrived late."""
+    headers = read_extract_with_position(spark, extract_path(data_dir, "sales_order_header"), RAW_SALES_HEADER)
+    return audit.late_arrivals(
+        headers.select("delivery_file", "delivery_row", "SalesOrderID", "OrderDate"), key="SalesOrderID"
+    )

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from salesmart.functions.casts import conform_value
 
 
-def bind_by_position(df: DataFrame, schema: StructType) -> DataFrame:
+def bind_by_position(df: DataFrame, schema: StructType, extra: list | None = None) -> DataFrame:
     """Rename delivered columns positionally and give them the declared types.
 
     A type mismatch never fails: numeric text is parsed, anything unreadable
@@ -31,7 +31,8 @@ def bind_by_position(df: DataFrame, schema: StructType) -> DataFrame:
         *[
             conform_value(F.col(f"`{delivered[i].name}`"), delivered[i].dataType, field.dataType).alias(field.name)
             for i, field in enumerate(schema.fields)
-        ]
+        ],
+        *(extra or []),
     )
 
 
@@ -42,6 +43,24 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return bind_by_position(spark.read.format(fmt).load(path), schema)
 
 
+def read_extract_with_position(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet extract with declared schema plus each row's delivery position.
+
+    ``delivery_file`` is the file a row came in and ``delivery_row`` its row
+    index within that file, both taken from the Parquet reader's file
+    metadata, so delivery order survives any later shuffle.
+    """
+    raw = spark.read.parquet(path)
+    return bind_by_position(
+        raw,
+        schema,
+        extra=[
+            F.col("_metadata.file_path").alias("delivery_file"),
+            F.col("_metadata.row_index").alias("delivery_row"),
+        ],
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a header row.
 
