@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from decimal import Decimal
 from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salesmart.functions import as_date, as_int, rounded_mean
+from salesmart.functions import as_date, as_decimal, as_int, rounded_mean
 
 OUTER = " \t\n\r\x0b\x0c"
 
@@ -92,3 +93,11 @@ def test_rounded_mean_is_exact(spark, pairs):
     df = spark.createDataFrame(pairs, "s long, n long")
     got = [r[0] for r in df.select(rounded_mean(F.col("s"), F.col("n"))).collect()]
     assert got == [half_away(s, n) for s, n in pairs]
+
+
+def test_decimal_text_rounds_half_away_from_zero(spark):
+    texts = ["34.9900", "1.00005", "-1.00005", "2.00004", "abc", "", None, "  7.5 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(as_decimal("t", 19, 4)).collect()]
+    expected = [Decimal("34.9900"), Decimal("1.0001"), Decimal("-1.0001"), Decimal("2.0000"), None, None, None, Decimal("7.5000")]
+    assert got == expected
