@@ -187,7 +187,8 @@ def late_arrivals(lines: DataFrame, key: str = "SalesOrderID", chunk_rows: int =
     ``chunk_rows`` consecutive rows: one small table holds each chunk's
     maximum and the maximum of all chunks before it, and inside a chunk a
     window over at most ``chunk_rows`` rows gives the maximum of the rows
-    before. No task ever holds more than one chunk of rows.
+    before. No window group holds more than one chunk of rows; the chunk table
+    has one row per chunk.
     """
     chunked = lines.withColumn("_chunk", F.floor(F.col("delivery_row") / F.lit(chunk_rows)).cast("bigint"))
     chunk_max = chunked.groupBy("delivery_file", "_chunk").agg(F.max(key).alias("_chunk_max"))
