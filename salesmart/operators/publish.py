@@ -41,13 +41,26 @@ def publish_product(store_products: DataFrame) -> DataFrame:
     return store_products.select(*cols)
 
 
-def with_header(detail: DataFrame, header: DataFrame) -> DataFrame:
+def with_header(detail: DataFrame, header: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Inner many-to-one join of order lines with their headers on SalesOrderID.
 
     Lines without a header and headers without lines drop out; k copies of a
     header give k copies of each of its lines.
+
+    ``salt_buckets=n`` spreads every order over n join keys: each line gets a
+    salt from a hash of its line id (the same on any retry), and each header
+    row is repeated once per salt value. One order holding a large share of
+    lines is then joined by n tasks instead of one, at the price of an n-fold
+    header side. Exact copies of one line share a line id and so stay
+    together. Use it where adaptive skew-join handling is unavailable; the
+    rows are the same either way.
     """
-    return detail.join(header, "SalesOrderID", "inner")
+    if not salt_buckets or salt_buckets <= 1:
+        return detail.join(header, "SalesOrderID", "inner")
+    salted_lines = detail.withColumn("_salt", F.pmod(F.xxhash64("SalesOrderDetailID"), F.lit(salt_buckets)))
+    salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")
+    salted_headers = header.withColumn("_salt", F.explode(salts))
+    return salted_lines.join(salted_headers, ["SalesOrderID", "_salt"], "inner").drop("_salt")
 
 
 def join_detail_header(store_detail: DataFrame, store_header: DataFrame) -> DataFrame:
@@ -57,12 +70,15 @@ def join_detail_header(store_detail: DataFrame, store_header: DataFrame) -> Data
     )
 
 
-def publish_orders(store_detail: DataFrame, store_header: DataFrame, compat: bool = False) -> DataFrame:
+def publish_orders(
+    store_detail: DataFrame, store_header: DataFrame, compat: bool = False, salt_buckets: int | None = None
+) -> DataFrame:
     """Order lines joined with their headers, with lead time and extended line price.
 
     The lead time depends only on the header, so it is computed once per
     header row before the join instead of once per line. ``compat=True``
     reproduces the older layout: approximate lead time and no SalesOrderID.
+    ``salt_buckets`` salts the header join (see ``with_header``).
     """
     header = store_header.select(
         "SalesOrderID",
@@ -70,7 +86,7 @@ def publish_orders(store_detail: DataFrame, store_header: DataFrame, compat: boo
         F.col("Freight").alias("TotalOrderFreight"),
         business_days("OrderDate", "ShipDate", compat=compat).alias("LeadTimeInBusinessDays"),
     )
-    joined = with_header(store_detail, header).withColumn(
+    joined = with_header(store_detail, header, salt_buckets).withColumn(
         "TotalLineExtendedPrice", extended_price("OrderQty", "UnitPrice", "UnitPriceDiscount")
     )
     columns = PUBLISH_ORDERS_COLUMNS[1:] if compat else PUBLISH_ORDERS_COLUMNS

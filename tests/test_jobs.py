@@ -7,6 +7,7 @@ import io
 
 from salesmart.operators import publish
 from salesmart.plans import jobs
+from salesmart.plans.mart import SalesMart
 from salesmart.plans import queries as q
 from tests.conftest import delivery
 
@@ -64,3 +65,10 @@ def test_order_buckets_make_the_publish_join_shuffle_free(spark, tmp_path):
         assert _rows(plan) == _rows(q.publish_orders(spark, data_dir))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_salted_header_join_gives_the_same_rows(spark):
+    data_dir = delivery("odd")
+    mart = SalesMart(spark, data_dir)
+    salted = publish.publish_orders(mart.store_sales_detail, mart.store_sales_header, salt_buckets=8)
+    assert _rows(salted) == _rows(q.publish_orders(spark, data_dir))
