@@ -1,6 +1,6 @@
 """Command line: run the nightly job or any single report on a delivery folder.
 
-    spark-submit salesmart/__main__.py build --data-dir DIR [--warehouse DIR] [--compat] [--order-buckets N]
+    spark-submit salesmart/__main__.py build --data-dir DIR [--warehouse DIR] [--compat] [--order-buckets N] [--salt-buckets N]
     spark-submit salesmart/__main__.py report NAME --data-dir DIR [--out DIR]
     python -m salesmart list
 
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--warehouse", help="folder for the persisted tables (default: under spark.checkpoint.dir)")
     build.add_argument("--compat", action="store_true", help="publish lead times as the older approximation")
     build.add_argument("--order-buckets", type=int, help="bucket store headers and lines on SalesOrderID")
+    build.add_argument("--salt-buckets", type=int, help="salt the header join over this many keys per order")
     report = commands.add_parser("report", help="run one report")
     report.add_argument("name", help="report name; see 'list'")
     report.add_argument("--data-dir", required=True, help="delivery folder with the three extracts")
@@ -54,7 +55,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         from salesmart.plans import jobs
 
-        tables = jobs.build(spark, args.data_dir, args.warehouse, compat=args.compat, order_buckets=args.order_buckets)
+        tables = jobs.build(
+            spark,
+            args.data_dir,
+            args.warehouse,
+            compat=args.compat,
+            order_buckets=args.order_buckets,
+            salt_buckets=args.salt_buckets,
+        )
         suffix = "_compat" if args.compat else ""
         tables["answer_top_color_per_year"].orderBy("Year").show(truncate=False)
         tables[f"answer_avg_lead_time_by_category{suffix}"].show(truncate=False)

@@ -211,6 +211,7 @@ def build(
     warehouse: str | None = None,
     compat: bool = False,
     order_buckets: int | None = None,
+    salt_buckets: int | None = None,
 ) -> dict[str, DataFrame]:
     """The nightly job end to end; returns every persisted table and both answers, read back.
 
@@ -221,7 +222,8 @@ def build(
     which both answers are written. ``compat=True`` publishes the order lines
     and question 2 with the older approximate lead time. ``order_buckets``
     optionally buckets the store header and lines on SalesOrderID (see
-    ``order_bucketing``).
+    ``order_bucketing``); ``salt_buckets`` salts the header join of the
+    publish step (see ``publish.with_header``).
     """
     warehouse = warehouse or warehouse_dir(spark)
     mart = SalesMart(spark, data_dir)
@@ -232,7 +234,9 @@ def build(
         spark,
         {
             "publish_product": publish.publish_product(store["store_products"]),
-            orders_name: publish.publish_orders(store["store_sales_detail"], store["store_sales_header"], compat),
+            orders_name: publish.publish_orders(
+                store["store_sales_detail"], store["store_sales_header"], compat, salt_buckets
+            ),
         },
         warehouse,
     )

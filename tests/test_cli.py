@@ -20,6 +20,6 @@ def test_report_writes_the_whole_result(spark, tmp_path):
 
 
 def test_build_shows_both_answers(spark, tmp_path, capsys):
-    assert main(["build", "--data-dir", delivery("sf0.001"), "--warehouse", str(tmp_path / "wh")]) == 0
+    assert main(["build", "--data-dir", delivery("sf0.001"), "--warehouse", str(tmp_path / "wh"), "--salt-buckets", "4"]) == 0
     shown = capsys.readouterr().out
     assert "TotalRevenue" in shown and "AvgLeadTimeInBusinessDays" in shown
