@@ -106,7 +106,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: i
     return plain.mapInArrow(cut, PIECES.format(id=plain.schema["doc_id"].dataType.simpleString()))
 
 
-def slices(batch: pa.RecordBatch, text_at: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text_at: int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``most`` bytes of text each, so that long texts don't add up in memory."""
     import pyarrow.compute as pc
 

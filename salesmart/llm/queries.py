@@ -12,10 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, mixing, packing, quality, simhash
+from salesmart.llm import embedding_dedup, exact_dedup, main_text, mixing, packing, personal_data, quality, simhash, token_records, url_rules
+from salesmart.sources.layers import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
 GOOD = 0.7
+# Rule and whether it blocks.
+URL_RULES = [("net/", True), ("example.net/en/", False), ("example.com/de/", True), ("org/fr/", False)]
 HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
@@ -52,3 +55,32 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     return simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL rules let each page in, and which rule decided."""
+    return url_rules.judged_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to near ones with the same label, and the group they make."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all token ids to record files, read the files back, and report what each document has there."""
+    folder = fresh_dir(spark, "llm", "token_records")
+    index = token_records.write_records(table(spark, data_dir, "documents"), folder, tokenizer_path(), end_id=2)
+    return token_records.read_records(index, folder).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_texts(table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.span_report(personal_data.personal_spans(table(spark, data_dir, "documents")))

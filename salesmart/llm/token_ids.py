@@ -14,7 +14,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
-MAX_WORDS = 600_000  # of each table in memory; a full one starts afresh
+MAX_WORDS = 1_000_000  # kept in memory, about 150 bytes each; a full table starts afresh
+LAST_LATIN = "\u024f"
 TAIL = ".,;:!?$%&*#|"
 
 _loaded: dict[str, "WordTokenizer"] = {}
@@ -27,52 +28,57 @@ def load(path: str) -> "WordTokenizer":
     return _loaded[path]
 
 
+def _byte_letters() -> list[str]:
+    """How byte-level models write each byte: printable Latin-1 characters as themselves, the others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+class _Words(dict):
+    """Ids of single words, found out when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        """Lower-case Latin letters pass the normaliser and the splitter unchanged, so the model takes their bytes as they are.
+
+        A word that ends in signs after a letter has the ids of both parts, one after the other.
+        """
+        core = word.rstrip(TAIL)
+        if not core.isalpha() or max(core) > LAST_LATIN:
+            ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
+        elif core is not word:
+            ids = self[core] + self[word[len(core) :]]
+        elif core.islower():
+            ids = array("I", [t.id for t in self.tokenize(core if core.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, core.encode())))]).tobytes()
+        else:
+            ids = self[core.lower()]
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
-    """``encode`` gives a text's ids as little-endian unsigned 32-bit integers."""
+    """``encode_batch`` gives each text's ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        self.by_word = _ignores_white_space(spec)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+            self.by_word = _ignores_white_space(json.load(f))
+        self.words = _Words(self.tokenizer)
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > MAX_WORDS:
             self.words.clear()
-        self._learn(set().union(*split).difference(self.words))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        """A word that ends in punctuation after a letter has the ids of both parts, one after the other."""
-        if len(self.parts) > MAX_WORDS:
-            self.parts = {"": b""}
-        rest = []
-        for word in words:
-            core = word.rstrip(TAIL)
-            if core.isalpha() and core.isascii():
-                self.words[word] = self._letters(core.lower()) + self._part(word[len(core):])
-            else:
-                rest.append(word)
-        for word, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.words[word] = array("I", e.ids).tobytes()
-
-    def _letters(self, core: str) -> bytes:
-        """Lower-case ASCII letters pass the normaliser and the splitter unchanged, so the model takes them as they are."""
-        ids = self.parts.get(core)
-        if ids is None:
-            ids = self.parts[core] = array("I", [t.id for t in self.tokenizer.model.tokenize(core)]).tobytes()
-        return ids
-
-    def _part(self, text: str) -> bytes:
-        ids = self.parts.get(text)
-        if ids is None:
-            ids = self.parts[text] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return ids
+        ids = self.words.__getitem__
+        return [b"".join(map(ids, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 def _ignores_white_space(spec: dict) -> bool:
