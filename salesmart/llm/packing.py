@@ -81,19 +81,20 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = token_ids.load(tokenizer), np.array([end_id], "<u4").tobytes()
+        width = encoder.width(end_id)
         seen: Counter[int] = Counter()
         task = TaskContext.get().partitionId()
         for batch in batches:
-            for part in slices(batch, 1):
-                doc_ids, texts = part.column(0), [t or "" for t in part.column(1).to_pylist()]
+            for part in slices(batch, 1, 8 << 20):
+                doc_ids = part.column(0)
                 row, out = [], []
-                for i, ids in enumerate(encoder.encode_batch(texts)):
+                for i, ids in enumerate(encoder.encode_batch(part.column(1))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                         own = ids[at : at + 4 * max_tokens]
                         n = len(own) // 4
                         row.append(i)
-                        out.append((piece, at // 4, n, zlib.crc32(own), own if keep_ids else None, task, seen[n]))
+                        out.append((piece, at // 4, n, zlib.crc32(own), token_ids.pack_ids(np.frombuffer(own, "<u4"), width) if keep_ids else None, task, seen[n]))
                         seen[n] += 1
                 columns = list(zip(*out))
                 kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
@@ -133,8 +134,8 @@ def pack(
     an empty text takes one place. Longer documents are cut into full pieces
     and a rest. Returns one row per piece: doc_id, piece, start (its document's
     tokens before it), length, ids_crc32, sequence_id, offset and, with
-    ``keep_ids``, the ids as little-endian unsigned 32-bit integers. Rows that
-    repeat an id are packed each for itself; other columns are not read.
+    ``keep_ids``, the ids as ``token_ids.unpack_ids`` reads them. Rows that repeat
+    an id are packed each for itself; other columns are not read.
     """
     spark = docs.sparkSession
     pieces = staged(tokenized_pieces(docs, tokenizer, end_id, max_tokens, id_col, text_col, keep_ids), "pieces")

@@ -1,7 +1,7 @@
 """Exact token ids of whole texts, at several times the tokenizer's own speed.
 
 Running text repeats its words, so each worker process keeps the ids of the
-words it has met and asks the tokenizer only for new ones. This holds for
+words it has met and asks the tokenizer for new ones only. This holds for
 tokenizers that drop white space and never let a token cross it, as the
 word-level BPE files with a ``</w>`` suffix do; ``WordTokenizer`` checks the
 file for it and encodes whole texts with any other.
@@ -12,9 +12,12 @@ from __future__ import annotations
 import json
 from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_WORDS = 1_000_000  # kept in memory, about 150 bytes each; a full table starts afresh
+MAX_WORDS = 500_000  # kept in memory, about 150 bytes each; a full table starts afresh
 LAST_LATIN = "\u024f"
 TAIL = ".,;:!?$%&*#|"
 
@@ -28,6 +31,15 @@ def load(path: str) -> "WordTokenizer":
     return _loaded[path]
 
 
+def pack_ids(ids: np.ndarray, width: int) -> bytes:
+    """One byte with the width of an id in bytes, then the ids, little-endian."""
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def unpack_ids(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype("<u4")
+
+
 def _byte_letters() -> list[str]:
     """How byte-level models write each byte: printable Latin-1 characters as themselves, the others from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -51,15 +63,18 @@ class _Words(dict):
         A word that ends in signs after a letter has the ids of both parts, one after the other.
         """
         core = word.rstrip(TAIL)
-        if not core.isalpha() or max(core) > LAST_LATIN:
-            ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
-        elif core is not word:
-            ids = self[core] + self[word[len(core) :]]
-        elif core.islower():
-            ids = array("I", [t.id for t in self.tokenize(core if core.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, core.encode())))]).tobytes()
-        else:
-            ids = self[core.lower()]
-        self[word] = ids
+        letters = core.lower()
+        if not letters.isalpha() or not letters.isascii() and max(letters) > LAST_LATIN:
+            ids = self[word] = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
+            return ids
+        ids = self.get(letters)
+        if ids is None:
+            spelled = letters if letters.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, letters.encode()))
+            ids = self[letters] = array("I", [t.id for t in self.tokenize(spelled)]).tobytes()
+        if len(core) < len(word):
+            ids += self[word[len(core) :]]
+        if letters != word:
+            self[word] = ids
         return ids
 
 
@@ -72,13 +87,29 @@ class WordTokenizer:
             self.by_word = _ignores_white_space(json.load(f))
         self.words = _Words(self.tokenizer)
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
+    def width(self, *more_ids: int) -> int:
+        """Bytes that the largest id takes, ``more_ids`` included."""
+        return 2 if max(self.tokenizer.get_vocab_size() - 1, *more_ids) < 1 << 16 else 4
+
+    def encode_batch(self, texts: pa.Array) -> list[bytes]:
+        """Null texts have no ids. Words are split and numbered by Arrow, so each is looked up once a batch."""
+        texts = pc.fill_null(texts, "")
         if not self.by_word:
-            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
         if len(self.words) > MAX_WORDS:
             self.words.clear()
-        ids = self.words.__getitem__
-        return [b"".join(map(ids, t.replace("\n", " ").split(" "))) for t in texts]
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        known = [self.words[w] for w in words.dictionary.to_pylist()]
+        pool = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts = np.cumsum(sizes) - sizes
+        word = words.indices.to_numpy()
+        ends = np.cumsum(sizes[word])
+        total = int(ends[-1]) if len(ends) else 0
+        ids = pool[np.repeat(starts[word] - ends + sizes[word], sizes[word]) + np.arange(total)].tobytes()
+        cuts = (4 * np.append(0, ends)[split.offsets.to_numpy() - split.offsets[0].as_py()]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def _ignores_white_space(spec: dict) -> bool:

@@ -32,7 +32,7 @@ from salesmart.llm import token_ids
 from salesmart.llm.packing import slices
 from salesmart.llm.shared_files import open_folder
 
-READ_BYTES = 64 << 20  # of one file that a single read task is dealt
+READ_BYTES = 68 << 20  # of one file that a single read task is dealt
 
 
 def masked_crc(data: bytes) -> int:
@@ -56,14 +56,6 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
-def pack_ids(ids: np.ndarray, width: int) -> bytes:
-    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
-
-
-def unpack_ids(payload: bytes) -> np.ndarray:
-    return np.frombuffer(payload, f"<u{payload[0]}", offset=1).astype("<u4")
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write every document's ids and ``end_id`` below ``folder`` in ascending order of ids; returns the index.
 
@@ -75,20 +67,20 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids.load(tokenizer)
-        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        width = encoder.width(end_id)
         task, store, offset, first = TaskContext.get(), None, 0, 0
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.records"
         with ExitStack() as open_files:
             for batch in batches:
-                for part in slices(batch, 1):
+                for part in slices(batch, 1, 8 << 20):
                     if store is None:
                         files, path = open_folder(folder)
                         files.create_dir(path, recursive=True)
                         store = open_files.enter_context(files.open_output_stream(f"{path}/{name}"))
                     rows = []
-                    for ids in encoder.encode_batch([t or "" for t in part.column(1).to_pylist()]):
+                    for ids in encoder.encode_batch(part.column(1)):
                         ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
-                        record = frame(pack_ids(ids, width))
+                        record = frame(token_ids.pack_ids(ids, width))
                         store.write(record)
                         rows.append((task.partitionId(), name, offset, len(record), first, len(ids)))
                         offset, first = offset + len(record), first + len(ids)
@@ -126,7 +118,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 for file, offset, size in zip(*(rows.column(c).to_pylist() for c in ("file", "offset", "bytes"))):
                     if file != name:
                         name, source = file, files.open_input_file(f"{path}/{file}")
-                    out.append(unpack_ids(unframe(source.read_at(size, offset))).tobytes())
+                    out.append(token_ids.unpack_ids(unframe(source.read_at(size, offset))).tobytes())
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("start"), pa.array(out, pa.binary())], names=["doc_id", "start", "ids"])
 
     id_type = index.schema["doc_id"].dataType.simpleString()
