@@ -8,7 +8,7 @@ brings them together and the whole fingerprints are compared.
 
 Equal fingerprints are one entry of the index. A dense group of near copies
 shares many signatures, and its pairs are not listed: members are first
-compared with the smallest of each signature, and after that only across
+compared with one leader for each signature, and after that only across
 components, which loses no connection.
 """
 
@@ -107,8 +107,14 @@ def _close(a: str, b: str, max_bits: int) -> Column:
 def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """``node`` and ``component`` for every fingerprint that another one is near to."""
     index = _signatures(distinct, max_bits).repartition("signature")
-    shared = index.groupBy("signature").agg(F.min("fingerprint").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = staged(index.join(shared, "signature"), "shared_signatures")
+    # Each signature has its own mask, so that the many signatures of a dense group have different leaders.
+    mask = F.xxhash64("signature")
+    shared = (
+        index.groupBy("signature").agg(F.min(F.col("fingerprint").bitwiseXOR(mask)).alias("least"), F.count(F.lit(1)).alias("size"))
+        .where("size > 1").select(F.col("signature").alias("shared"), F.col("least").bitwiseXOR(F.xxhash64("signature")).alias("leader"), "size")
+    )
+    wanted = (F.col("signature") == F.col("shared")) & ((F.col("size") > 2) | _close("fingerprint", "leader", max_bits))
+    members = staged(index.join(shared, wanted).drop("shared"), "shared_signatures")
     links = members.where(_close("fingerprint", "leader", max_bits)).select(F.col("fingerprint").alias("a"), F.col("leader").alias("b"))
     found = staged(components(links), "fingerprint_components")
 
