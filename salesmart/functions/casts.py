@@ -13,12 +13,12 @@ from pyspark.sql.types import DataType, DecimalType, StringType
 from salesmart.functions.text import strip_whitespace
 from salesmart.schemas import FLAG_TRUE_TEXT
 
-# An optional sign and digits, optionally followed by '.' and more digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+([.][0-9]*)?$"
+# An optional sign, digits, then optionally '.' and more digits; beside the '.' digits may be missing.
+INTEGER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*)$"
 
 # yyyy, yyyy-m or yyyy-m-d (month and day of one or two digits), the last
-# optionally followed by a space or 'T' and anything (a time of day).
-DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
+# optionally followed by a space or 'T' and anything (a time of day). There is no year 0.
+DATE_TEXT = r"(?s)^(?!0000)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,12 +28,12 @@ def _col(c: Column | str) -> Column:
 def as_int(c: Column | str) -> Column:
     """Text to a 32-bit integer: the integer part of a plain decimal number.
 
-    '279.0' and ' 279.9 ' give 279; '2.79e2', 'none', '' and values beyond
+    '279.', '279.0' and ' 279.9 ' give 279, '.5' gives 0; '2.79e2', 'none', '' and values beyond
     the 32-bit range give null.
     """
     text = strip_whitespace(_col(c))
     whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(INTEGER_TEXT), whole.try_cast("int"))
+    return F.when(text.rlike(INTEGER_TEXT), F.when(whole == "", 0).otherwise(whole.try_cast("int")))
 
 
 def as_decimal(c: Column | str, precision: int = 19, scale: int = 4) -> Column:

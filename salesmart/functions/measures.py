@@ -43,4 +43,6 @@ def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> C
     step = F.lit(2) * count
     # floor(units / step), computed as an exact division of a multiple of step.
     steps = ((units - F.pmod(units, step)) / step).cast("decimal(38,0)")
-    return F.when(count > 0, (F.signum(total) * steps.cast("double")) / F.lit(float(scale)))
+    # The sign is set while the value is decimal, which has no negative zero.
+    signed = F.when(total < 0, -steps).otherwise(steps)
+    return F.when((count > 0) & total.isNotNull(), signed.cast("double") / F.lit(float(scale)))

@@ -24,12 +24,12 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     ``distinct_versions`` (distinct whole rows among them, nulls equal). An
     empty result means the key holds.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
-    per_key = versions.groupBy(key).agg(
-        F.sum("_rows").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),
-    )
-    return per_key.where(F.col(key).isNull() | (F.col("row_count") >= 2))
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    offending = per_key.where(F.col("_key").isNull() | (F.col("row_count") >= 2))
+    # Whole rows are compared for offending keys only, so the large shuffle carries keys and counts.
+    rows = df.join(offending.select("_key"), F.col(key).eqNullSafe(F.col("_key")), "left_semi").distinct()
+    versions = rows.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("distinct_versions"))
+    return versions.join(offending, F.col(key).eqNullSafe(F.col("_key"))).select(key, "row_count", "distinct_versions")
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
@@ -151,15 +151,15 @@ def product_version_conflicts(raw_products: DataFrame) -> DataFrame:
     """Products received more than once in differing versions, with what differs.
 
     One row per ProductID carried by two or more distinct whole rows: how many
-    rows and versions, how many distinct list prices and colours, and the
-    price range. Identical repeats are not conflicts.
+    rows and versions, how many distinct list prices and colours (a missing
+    colour counts as one), and the price range. Identical repeats are not conflicts.
     """
     versions = raw_products.groupBy(*raw_products.columns).agg(F.count(F.lit(1)).alias("_rows"))
     per_product = versions.groupBy("ProductID").agg(
         F.sum("_rows").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),
         F.countDistinct("ListPrice").cast("bigint").alias("distinct_list_prices"),
-        F.countDistinct(F.trim("Color")).cast("bigint").alias("distinct_colors"),
+        F.countDistinct(F.struct(F.trim("Color"))).cast("bigint").alias("distinct_colors"),
         F.min("ListPrice").alias("min_list_price"),
         F.max("ListPrice").alias("max_list_price"),
     )

@@ -35,10 +35,10 @@ header_text AS (
 ),
 header_parts AS (
     SELECT *,
-           regexp_extract(od_t, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2})([ T].*)?)?)?$', ['y', 'x1', 'm', 'x2', 'd']) AS od_p,
-           regexp_full_match(od_t, '[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?') AS od_ok,
-           regexp_extract(sd_t, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2})([ T].*)?)?)?$', ['y', 'x1', 'm', 'x2', 'd']) AS sd_p,
-           regexp_full_match(sd_t, '[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?') AS sd_ok
+           regexp_extract(od_t, '(?s)^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2})([ T].*)?)?)?$', ['y', 'x1', 'm', 'x2', 'd']) AS od_p,
+           regexp_full_match(od_t, '(?s)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?') AND od_t NOT LIKE '0000%' AS od_ok,
+           regexp_extract(sd_t, '(?s)^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2})([ T].*)?)?)?$', ['y', 'x1', 'm', 'x2', 'd']) AS sd_p,
+           regexp_full_match(sd_t, '(?s)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?') AND sd_t NOT LIKE '0000%' AS sd_ok
     FROM header_text
 ),
 store_sales_header AS (
@@ -50,8 +50,8 @@ store_sales_header AS (
            coalesce(OnlineOrderFlag = 'True', false) AS OnlineOrderFlag,
            trim(AccountNumber, ' ') AS AccountNumber,
            CustomerID,
-           CASE WHEN regexp_full_match(sp_t, '[+-]?[0-9]+([.][0-9]*)?')
-                THEN try_cast(regexp_extract(sp_t, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS SalesPersonID,
+           CASE WHEN regexp_full_match(sp_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*)')
+                THEN try_cast(coalesce(nullif(regexp_extract(sp_t, '^([+-]?[0-9]+)', 1), ''), '0') AS INTEGER) END AS SalesPersonID,
            Freight,
            OrderDate AS OrderDate__raw,
            ShipDate AS ShipDate__raw,
@@ -452,7 +452,7 @@ EXACT_LEAD_TIMES_BY_CATEGORY = _q(
 
 PRODUCT_VERSION_CONFLICTS = (
     "SELECT ProductID, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_versions,"
-    " count(DISTINCT ListPrice) AS distinct_list_prices, count(DISTINCT trim(Color, ' ')) AS distinct_colors,"
+    " count(DISTINCT ListPrice) AS distinct_list_prices, count(DISTINCT trim(Color, ' ')) + max(CAST(Color IS NULL AS INTEGER)) AS distinct_colors,"
     " min(ListPrice) AS min_list_price, max(ListPrice) AS max_list_price"
     " FROM (SELECT *, count(*) AS n FROM products GROUP BY ALL) GROUP BY ProductID HAVING count(*) > 1"
 )

@@ -189,8 +189,11 @@ def filter_known_color(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report base rows with both a category and a lead time, the rows question 2 averages."""
-    return where_present(_mart(spark, data_dir).lines_with_product(), "ProductCategoryName", "LeadTimeInBusinessDays")
+    """Report base rows with both a category and a lead time, the rows question 2 averages.
+
+    There is a lead time exactly where both dates are known, so the dates are tested and not the formula.
+    """
+    return where_present(_mart(spark, data_dir).lines_with_product(), "ProductCategoryName", "OrderDate", "ShipDate")
 
 
 def preview_publish_product(spark: SparkSession, data_dir: str) -> DataFrame:

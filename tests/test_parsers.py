@@ -32,23 +32,23 @@ def expected_date(text):
 def expected_int(text):
     if text is None:
         return None
-    m = re.fullmatch(r"([+-]?[0-9]+)(?:\.[0-9]*)?", text.strip(OUTER))
-    if not m:
+    m = re.fullmatch(r"([+-]?)([0-9]*)(\.[0-9]*)?", text.strip(OUTER))
+    if not m or not m.group(2) and m.group(3) is None:
         return None
-    value = int(m.group(1))
+    value = int(m.group(1) + (m.group(2) or "0"))
     return value if -(2**31) <= value < 2**31 else None
 
 
 PAD = st.sampled_from(["", " ", "  ", "\t", " \t "])
 YEAR = st.integers(min_value=1, max_value=9999).map(lambda y: f"{y:04d}")
 PART = st.one_of(st.integers(min_value=0, max_value=40).map(str), st.integers(min_value=0, max_value=12).map(lambda v: f"{v:02d}"))
-TAIL = st.sampled_from(["", " 00:00:00", "T10:11:12", "T", " x", "x", "/", "-"])
+TAIL = st.sampled_from(["", " 00:00:00", "T10:11:12", "T", " x", "x", "/", "-", " a\nb", "T\n"])
 DATE_TEXT = st.one_of(
     st.builds(lambda p, y, m, d, t, q: f"{p}{y}-{m}-{d}{t}{q}", PAD, YEAR, PART, PART, TAIL, PAD),
     st.builds(lambda p, y, m, q: f"{p}{y}-{m}{q}", PAD, YEAR, PART, PAD),
     st.builds(lambda p, y, q: f"{p}{y}{q}", PAD, YEAR, PAD),
     st.builds(lambda m, d, y: f"{m}/{d}/{y}", PART, PART, YEAR),
-    st.sampled_from(["unknown", "TBD", "0000-00-00", "", "   ", "2021-02-30", "+2021-01-01", "12021-01-01"]),
+    st.sampled_from(["unknown", "TBD", "0000-00-00", "", "   ", "2021-02-30", "0000", "0000-01-01", "+2021-01-01", "12021-01-01"]),
     st.none(),
 )
 INT_TEXT = st.one_of(
@@ -60,7 +60,7 @@ INT_TEXT = st.one_of(
         st.sampled_from(["", ".", ".0", ".5", ".99"]),
         PAD,
     ),
-    st.sampled_from(["2.79e2", "none", "", " ", "0x1F", "1,000", "١٢", "--1", ".5", "007"]),
+    st.sampled_from(["2.79e2", "none", "", " ", "0x1F", "1,000", "١٢", "--1", ".5", ".", "-.5", "+", "007"]),
     st.none(),
 )
 
