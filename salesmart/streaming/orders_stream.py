@@ -14,6 +14,8 @@ has landed and stops; a later run picks up only new files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,20 +76,30 @@ def publish_orders_stream(
     return _run(writer, checkpoint_dir, available_now)
 
 
-def _overwrite_each_batch(table_dir: str, finish=None):
-    """foreachBatch writer that replaces the table with the full result of each batch.
+def _replace_each_batch(table_dir: str, finish=None):
+    """foreachBatch writer that makes the full result of each batch the table's current state.
 
-    Rewriting a batch (after a restart) writes the same rows again, so the
-    table never holds appended copies.
+    Every batch has a folder of its own. Its name is entered in the table's
+    list of states only after it is complete, so a stop at any moment leaves
+    the previous state readable, and a repeated batch simply enters again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(table_dir)
+        state = f"state-{batch_id}-{uuid.uuid4().hex}"
+        (finish(batch) if finish else batch).write.parquet(f"{table_dir}/{state}")
+        entry = batch.sparkSession.range(1).select(F.lit(batch_id).alias("batch"), F.current_timestamp().alias("entered"), F.lit(state).alias("state"))
+        entry.coalesce(1).write.mode("append").parquet(f"{table_dir}/states")
 
     return write
 
 
+def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete result that a report stream has left at ``table_dir``."""
+    states = spark.read.parquet(f"{table_dir}/states")
+    newest = states.agg(F.max(F.struct("batch", "entered", "state"))["state"]).first()[0]
+    return spark.read.parquet(f"{table_dir}/{newest}")
+
+
 def _lines_with_product(lines: DataFrame, store_header: DataFrame, store_products: DataFrame) -> DataFrame:
     orders = publish.publish_orders(lines, store_header)
     return publish.with_product(orders, publish.publish_product(store_products))
@@ -114,7 +126,7 @@ def revenue_by_color_year_stream(
         .groupBy(order_year("OrderDate").alias("Year"), "Color")
         .agg(F.sum("TotalLineExtendedPrice").cast("decimal(38,4)").alias("TotalRevenue"))
     )
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table_dir))
     return _run(writer, checkpoint_dir, available_now, state_partitions)
 
 
@@ -149,5 +161,5 @@ def avg_lead_time_by_category_stream(
             "OrderCount",
         )
 
-    writer = sums.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table_dir, finish))
+    writer = sums.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(table_dir, finish))
     return _run(writer, checkpoint_dir, available_now, state_partitions)

@@ -49,10 +49,15 @@ def test_late_line_updates_its_old_year_and_restart_adds_no_copies(spark, tmp_pa
         ):
             start(st.line_stream(spark, str(landing), max_files_per_trigger=1))
 
-    revenue = {(r.Year, r.Color): r.TotalRevenue for r in spark.read.parquet(str(work / "revenue")).collect()}
+    revenue = {(r.Year, r.Color): r.TotalRevenue for r in st.current_state(spark, str(work / "revenue")).collect()}
     assert revenue == {(2022, "Red"): D("21"), (2023, "Red"): D("20")}
     published = sorted(r.SalesOrderDetailID for r in spark.read.parquet(str(work / "orders")).collect())
     assert published == sorted(r.SalesOrderDetailID for r in q.publish_orders(spark, str(root)).collect())
     assert published == [10, 10, 11, 13]
-    lead = [tuple(r) for r in spark.read.parquet(str(work / "lead")).collect()]
+    lead = [tuple(r) for r in st.current_state(spark, str(work / "lead")).collect()]
     assert lead == [tuple(r) for r in q.avg_lead_time_by_category(spark, str(root)).collect()]
+
+    # A write that stopped half-way, made up here: files of a state that was never entered.
+    spark.createDataFrame([(2099, "Red", D("1"))], "Year int, Color string, TotalRevenue decimal(38,4)").write.parquet(str(work / "revenue" / "state-99-stopped"))
+    again = {(r.Year, r.Color): r.TotalRevenue for r in st.current_state(spark, str(work / "revenue")).collect()}
+    assert again == revenue
