@@ -2,7 +2,7 @@
 
 Persisted layers are Parquet tables at stable locations under a warehouse
 folder (by default below the cluster's shared ``spark.checkpoint.dir``) and
-are overwritten on every run. Each step reads the previous layer back from
+are replaced by every run, which writes new folders and takes over the names. Each step reads the previous layer back from
 storage, so a lost executor recomputes from files, not from the raw scans.
 """
 

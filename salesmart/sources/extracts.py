@@ -61,17 +61,22 @@ def read_extract_with_position(spark: SparkSession, path: str, schema: StructTyp
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header row.
 
     With ``schema`` the header names are ignored and columns bind by position;
     an unreadable field becomes null and its row is kept. Without it the
     reader infers types, which costs an extra pass over the file and can turn
     'true' into a boolean or '279.0' into a double.
+
+    Text may hold line breaks. That makes each file one task; for large files
+    known to have none, ``multi_line=False`` lets Spark split them.
     """
     reader = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -90,6 +95,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -1,12 +1,13 @@
 """Naming and persisting the raw, store and publish layers.
 
 Views make a layer queryable by name within the session. Durable layers are
-Parquet-backed named tables at an explicit location, rewritten in full on
-every run so that a rerun replaces rather than appends.
+Parquet-backed named tables below an explicit location. Every run writes new
+folders and then takes over the names, so a rerun replaces rather than appends.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -27,8 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs keep durable tables and streaming checkpoints below it, so they
     survive the loss of any executor. A checkpoint folder set on the
-    SparkContext is used next. Only when neither exists (a laptop or a test)
-    is a private folder created and set as the checkpoint folder.
+    SparkContext is used next. Only in a local session without either (a
+    laptop or a test) is a private folder created and set as the checkpoint
+    folder; on a cluster it would lie on a different disk of every machine.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if configured:
@@ -36,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
@@ -57,21 +61,27 @@ def write_table(
     partition_by: list[str] | None = None,
     bucket_by: tuple[int, str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as the Parquet-backed named table ``name`` at ``path``, replacing any earlier run.
+    """Write ``df`` to a new folder below ``path`` and point the named table ``name`` to it.
+
+    The files of earlier runs stay, so results that still read them remain
+    valid; remove old folders when nothing reads them any more.
 
     ``bucket_by=(n, column)`` writes n buckets hashed and sorted on the
     column, so later joins and groupings on it between tables bucketed alike
     need no shuffle. Returns the table as read back from storage, so later
     steps start from the written files instead of recomputing the lineage.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    spark = df.sparkSession
+    # The catalog's name, so that a session view called the same never stands in for the table.
+    table = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{path}/{uuid.uuid4().hex}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         buckets, column = bucket_by
         writer = writer.bucketBy(buckets, column).sortBy(column)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.saveAsTable(table)
+    return spark.table(table)
 
 
 def write_layer(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:

@@ -39,14 +39,14 @@ def test_compat_build_answers_the_compat_question(spark, tmp_path):
     assert [tuple(r) for r in answer.collect()] == [
         tuple(r) for r in q.avg_lead_time_by_category_compat(spark, data_dir).collect()
     ]
-    assert "SalesOrderID" not in spark.read.parquet(str(tmp_path / "warehouse" / "publish_orders_compat")).columns
+    assert "SalesOrderID" not in spark.table("publish_orders_compat").columns
 
 
 def test_quarantine_and_valid_rows_make_up_the_input(spark, tmp_path):
     data_dir = delivery("odd")
     warehouse = str(tmp_path / "warehouse")
     quarantined = jobs.header_validation_quarantine(spark, data_dir, warehouse).count()
-    valid = spark.read.parquet(str(tmp_path / "warehouse" / "store_sales_header_valid")).count()
+    valid = spark.table("store_sales_header_valid").count()
     assert valid + quarantined == spark.read.parquet(f"{data_dir}/sales_order_header.parquet").count()
 
 
@@ -72,3 +72,10 @@ def test_salted_header_join_gives_the_same_rows(spark):
     mart = SalesMart(spark, data_dir)
     salted = publish.publish_orders(mart.store_sales_detail, mart.store_sales_header, salt_buckets=8)
     assert _rows(salted) == _rows(q.publish_orders(spark, data_dir))
+
+
+def test_results_of_two_deliveries_stay_readable(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    first, second = (jobs.header_validation_quarantine(spark, delivery(d), warehouse) for d in ("odd", "sf0.001"))
+    for result, name in ((first, "odd"), (second, "sf0.001")):
+        assert _rows(result) == _rows(jobs.header_validation_quarantine(spark, delivery(name), str(tmp_path / name)))

@@ -6,7 +6,7 @@ import os
 import subprocess
 import sys
 
-from salesmart.sources.layers import fresh_dir, job_dir, shared_dir
+from salesmart.sources.layers import fresh_dir, job_dir, shared_dir, write_layer
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -35,3 +35,9 @@ def test_private_folder_only_when_none_is_named(tmp_path):
     done = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "salesmart-" in done.stdout.strip().splitlines()[-1]
+
+
+def test_a_view_of_the_same_name_does_not_hide_the_table(spark, tmp_path):
+    spark.range(3).createOrReplaceTempView("layer_under_view")
+    written = write_layer({"layer_under_view": spark.range(5)}, str(tmp_path))
+    assert written["layer_under_view"].count() == 5

@@ -72,3 +72,10 @@ def test_inferred_csv_delivery_reaches_the_store_schema(spark, tmp_path):
     assert mart.store_sales_detail.schema.simpleString() == STORE_SALES_DETAIL.simpleString()
     answer = top_color_per_year(revenue_by_year(mart.lines_with_product(), "Color")).collect()
     assert answer == q.top_color_per_year(spark, source).collect()
+
+
+def test_csv_keeps_rows_with_line_breaks_quotes_and_commas(spark, tmp_path):
+    rows = [(1, 'a\nb, "c"'), (2, 'x\\"y"'), (3, " , "), (4, None)]
+    write_csv(spark.createDataFrame(rows, "n long, t string"), str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), spark.createDataFrame(rows, "n long, t string").schema)
+    assert sorted(map(tuple, back.collect())) == rows
