@@ -118,7 +118,8 @@ def _mix(docs: DataFrame, weights: Sequence[float], share: float, most: float, b
         F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("word_to"),
     )
     drawn = draw_blocks(plan, shards=1).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    return plan, parts.join(drawn, ["source_no", "block"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
+    # The draws come from a small table and grow with the corpus, so their size is misjudged: they must not be broadcast.
+    return plan, parts.join(drawn.hint("merge"), ["source_no", "block"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
 
 
 def mixture(

@@ -67,7 +67,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids.load(tokenizer)
-        width = encoder.width(end_id)
+        width, end = encoder.width(end_id), struct.pack("<I", end_id)
         task, store, offset, first = TaskContext.get(), None, 0, 0
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.records"
         with ExitStack() as open_files:
@@ -79,7 +79,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
                         store = open_files.enter_context(files.open_output_stream(f"{path}/{name}"))
                     rows = []
                     for ids in encoder.encode_batch(part.column(1)):
-                        ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
+                        ids = np.frombuffer(ids + end, "<u4")
                         record = frame(token_ids.pack_ids(ids, width))
                         store.write(record)
                         rows.append((task.partitionId(), name, offset, len(record), first, len(ids)))
