@@ -19,7 +19,7 @@ TOKENIZER = "word_bpe_49k.json"
 GOOD = 0.7
 # Rule and whether it blocks.
 URL_RULES = [("net/", True), ("example.net/en/", False), ("example.com/de/", True), ("org/fr/", False)]
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
 
 def tokenizer_path() -> str:
@@ -38,8 +38,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from three quarters of the labels; the rest serve to measure it."""
     docs = table(spark, data_dir, "documents")
-    model = quality.train(docs, table(spark, data_dir, "labels").where(~HELD_OUT))
-    return quality.score(docs, model).select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    model = quality.train(docs, table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+    return quality.score(docs, model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
