@@ -489,3 +489,64 @@ LAYER_VIEWS = _q(
     " UNION ALL SELECT 'publish_product', count(*) FROM publish_product"
     " UNION ALL SELECT 'publish_orders', count(*) FROM publish_orders"
 )
+
+REVENUE_RECONCILIATION = _q("""
+SELECT stage, stage_name, row_count, amount, row_count - lag(row_count) OVER (ORDER BY stage) AS row_change,
+       CAST(amount - lag(amount) OVER (ORDER BY stage) AS DECIMAL(38, 4)) AS amount_change
+FROM (
+    SELECT stage, stage_name, count(line) AS row_count, CAST(coalesce(sum(price), 0) AS DECIMAL(38, 4)) AS amount
+    FROM (VALUES (1, 'distinct_lines'), (2, 'delivered_lines'), (3, 'with_header'), (4, 'published'),
+                 (5, 'with_product'), (6, 'joined_product'), (7, 'known_color')) s(stage, stage_name)
+    LEFT JOIN (
+        SELECT 1 AS nth, SalesOrderDetailID AS line, any_value(OrderQty * (UnitPrice - UnitPriceDiscount)) AS price
+        FROM store_sales_detail GROUP BY SalesOrderDetailID
+        UNION ALL SELECT 2, SalesOrderDetailID, OrderQty * (UnitPrice - UnitPriceDiscount) FROM store_sales_detail
+        UNION ALL SELECT 3, SalesOrderDetailID, OrderQty * (UnitPrice - UnitPriceDiscount) FROM store_sales_detail
+                  WHERE SalesOrderID IN (SELECT SalesOrderID FROM store_sales_header)
+        UNION ALL SELECT 4, SalesOrderDetailID, TotalLineExtendedPrice FROM publish_orders
+        UNION ALL SELECT 5, SalesOrderDetailID, TotalLineExtendedPrice FROM publish_orders
+                  WHERE ProductID IN (SELECT ProductID FROM store_products)
+        UNION ALL SELECT 6, SalesOrderDetailID, TotalLineExtendedPrice FROM lines
+        UNION ALL SELECT 7, SalesOrderDetailID, TotalLineExtendedPrice FROM lines WHERE Color <> 'N/A'
+    ) ON nth = stage
+    GROUP BY 1, 2
+)""")
+
+FREQUENTLY_BOUGHT_TOGETHER = """
+WITH baskets AS (
+    SELECT DISTINCT SalesOrderID, ProductID FROM sales_order_detail
+    WHERE OrderQty > 0 AND ProductID IN (SELECT ProductID FROM products)
+),
+orders AS (SELECT ProductID, count(*) AS n FROM baskets GROUP BY 1),
+pairs AS (
+    SELECT a.ProductID, b.ProductID AS CompanionProductID, count(*) AS shared_orders
+    FROM baskets a JOIN baskets b ON a.SalesOrderID = b.SalesOrderID AND a.ProductID <> b.ProductID GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY ProductID ORDER BY shared_orders DESC, CompanionProductID) AS INTEGER) AS rank FROM pairs
+)
+SELECT r.ProductID, rank, CompanionProductID, shared_orders,
+       shared_orders * (SELECT count(DISTINCT SalesOrderID) FROM baskets)::DOUBLE / (a.n * b.n) AS lift
+FROM ranked r JOIN orders a ON a.ProductID = r.ProductID JOIN orders b ON b.ProductID = CompanionProductID
+WHERE rank <= 10"""
+
+CUSTOMER_COHORT_RETENTION = _q("""
+, bought AS (
+    SELECT CustomerID, CAST(date_trunc('month', OrderDate) AS DATE) AS month,
+           CAST(date_trunc('month', min(OrderDate) OVER (PARTITION BY CustomerID)) AS DATE) AS cohort_month
+    FROM publish_orders WHERE CustomerID IS NOT NULL AND OrderDate IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT CustomerID) AS cohort_size FROM bought GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(DISTINCT CustomerID) AS customers, cohort_size, count(DISTINCT CustomerID) / cohort_size AS retention
+FROM bought JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size""")
+
+DAILY_ORDER_BACKLOG = _q("""
+, dated AS (
+    SELECT DISTINCT SalesOrderID, OrderDate, ShipDate FROM store_sales_header
+    WHERE OrderDate IS NOT NULL AND (ShipDate IS NOT NULL OR ShipDate__raw IS NULL)
+),
+days AS (SELECT CAST(unnest(generate_series(min(OrderDate), max(OrderDate), INTERVAL 1 DAY)) AS DATE) AS day FROM dated)
+SELECT day, count(*) FILTER (OrderDate = day) AS placed, count(*) FILTER (ShipDate = day) AS shipped,
+       count(*) FILTER (OrderDate <= day AND (ShipDate > day OR ShipDate IS NULL)) AS waiting
+FROM days, dated GROUP BY day""")

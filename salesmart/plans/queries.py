@@ -25,7 +25,7 @@ from salesmart.functions import (
     where_known,
     where_present,
 )
-from salesmart.operators import audit, publish, reports
+from salesmart.operators import audit, publish, reports, sales_analysis
 from salesmart.plans.mart import SalesMart, extract_path
 from salesmart.schemas import RAW_SALES_DETAIL, RAW_SALES_HEADER
 from salesmart.sources.extracts import read_extract_with_position
@@ -426,3 +426,26 @@ def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_arrivals(
         headers.select("delivery_file", "delivery_row", "SalesOrderID", "OrderDate"), key="SalesOrderID"
     )
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of the delivered order lines, traced to the revenue of the colour report."""
+    mart = _mart(spark, data_dir)
+    return sales_analysis.revenue_reconciliation(mart.store_sales_detail, mart.store_sales_header, mart.publish_product)
+
+
+def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often bought in the same order, per product."""
+    mart = _mart(spark, data_dir)
+    return sales_analysis.frequently_bought_together(mart.store_sales_detail, mart.store_products)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who ordered again, by month of their first order."""
+    mart = _mart(spark, data_dir)
+    return sales_analysis.customer_cohort_retention(mart.store_sales_header, mart.store_sales_detail)
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed, shipped and waiting on each calendar day."""
+    return sales_analysis.daily_order_backlog(_mart(spark, data_dir).raw_sales_header)

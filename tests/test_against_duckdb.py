@@ -76,6 +76,10 @@ CASES = {
     "discount_above_price_lines": (q.discount_above_price_lines, sql.DISCOUNT_ABOVE_PRICE_LINES, False),
     "returns_by_year": (q.returns_by_year, sql.RETURNS_BY_YEAR, False),
     "account_concentration": (q.account_concentration, sql.ACCOUNT_CONCENTRATION, False),
+    "revenue_reconciliation": (q.revenue_reconciliation, sql.REVENUE_RECONCILIATION, False),
+    "frequently_bought_together": (q.frequently_bought_together, sql.FREQUENTLY_BOUGHT_TOGETHER, False),
+    "customer_cohort_retention": (q.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION, False),
+    "daily_order_backlog": (q.daily_order_backlog, sql.DAILY_ORDER_BACKLOG, False),
 }
 
 
