@@ -24,6 +24,7 @@ from salesmart.llm.text_keys import text_or_empty
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_ROWS = 20_000
 CHUNK_DRAWS = 10_000
+TASK_DRAWS = 200_000
 ROUNDS = 8
 
 
@@ -67,13 +68,19 @@ def source_plan(sized: DataFrame, weights: Sequence[float], share: float, most:
 
 
 def draw_blocks(plan: DataFrame, shards: int) -> DataFrame:
-    """One row per draw: output shard, source number and block index. Long runs of draws are dealt out in chunks."""
+    """One row per draw: output shard, source number and block index.
+
+    Long runs of draws are dealt out in chunks. The number of tasks is set by
+    the number of draws: by its few small rows, Spark would take the table of
+    chunks for one task's work, whatever it is worth.
+    """
+    tasks = (plan.agg(F.sum("draws")).first()[0] or 0) // TASK_DRAWS + 1
     chunks = plan.where("draws > 0").select(
         "source_no", "blocks", "draws", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(draws - 1) div {CHUNK_DRAWS}"))).alias("chunk")
     )
     draw = F.sequence(F.col("chunk") * CHUNK_DRAWS, F.least("draws", (F.col("chunk") + 1) * CHUNK_DRAWS) - 1)
     return (
-        chunks.repartition("source_no", "chunk")
+        chunks.repartition(tasks, "source_no", "chunk")
         .select("source_no", "blocks", F.explode(draw).alias("draw"))
         .select(
             F.pmod(F.xxhash64(F.lit("shard"), "source_no", "draw"), F.lit(shards)).alias("shard"),
