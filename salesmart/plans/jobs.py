@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import audit, publish, reports
+from salesmart.operators import audit, demand, publish, reports
 from salesmart.plans.mart import SalesMart
 from salesmart.schemas import EXTRACTS
 from salesmart.sources.layers import job_dir, register_layer, write_table
@@ -279,6 +279,29 @@ def header_validation_quarantine(spark: SparkSession, data_dir: str, warehouse:
     return written["quarantine_sales_header"]
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write a forecast of monthly units per product for the coming year; return how good it would have been for the last one.
+
+    The latest twelve months are held out: their forecasts are learned from
+    earlier sales alone, by the method that did best in the year before them,
+    and stand beside the units sold and those of a year earlier. The table
+    ``demand_forecast`` covers the twelve months after the latest and uses all
+    sales. Without any dated sale both are empty.
+    """
+    warehouse = warehouse or warehouse_dir(spark)
+    mart = SalesMart(spark, data_dir)
+    monthly = demand.monthly_units(mart.publish_orders(), mart.store_products)
+    units = persist(spark, {"monthly_units": monthly}, warehouse)["monthly_units"].where("month_no IS NOT NULL")
+    following = (units.agg(F.max("month_no")).first()[0] or 0) + 1
+    held_out = following - 12
+    month = demand.first_day(F.col("month_no")).alias("month")
+    coming = demand.forecasts(units, following).select("ProductID", month, F.col(demand.best_method(units, held_out)).alias("forecast_units"))
+    persist(spark, {"demand_forecast": coming}, warehouse)
+    return demand.with_actual(demand.forecasts(units, held_out), units).select(
+        "ProductID", month, "actual_units", "baseline_units", F.col(demand.best_method(units, held_out - 12)).alias("forecast_units")
+    )
+
+
 def sql_over_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1 asked in SQL over the publish layer registered by name."""
     mart = SalesMart(spark, data_dir)
