@@ -4,12 +4,14 @@ A page is cut into blocks of text. The first pass decides blocks by where they
 stand (navigation, forms, comments and the like go), by how much of them is
 links, and by length and share of stop words. What is too short or too unusual
 to tell stays open, and the second pass gives it the label of the nearest
-decided block.
+decided block. Words in class, id and role tell of a place only as long as the
+element that bears them does not hold most of the page's running text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -48,15 +50,33 @@ AROUND_TEXT = {
     "breadcrumb", "breadcrumbs", "complementary", "contentinfo", "footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "notice", "pager", "pagination", "related",
     "search", "sidebar", "toolbar", "widget", "alert",
 }
+# Words of NEVER_TEXT that mark what readers write, which can be longer than the article above it.
+DISCUSSION = {"comment", "comments", "commentlist", "disqus", "reply", "replies", "respond"}
+# "has-banner", "category-cookies" or "comments-open" tell of a page's layout, subject or state, not what the element is.
+TOLD_BEFORE = {"has", "with", "without", "no", "category", "tag"}
+TOLD_AFTER = {"open", "closed", "enabled", "disabled", "on", "off"}
 _WORD = re.compile(r"[a-z]+")
 
 
+def naming_words(names: str) -> set[str]:
+    """The words of class names, ids and roles that say what an element is."""
+    parts = [_WORD.findall(name) for name in names.lower().split()]
+    return {word for p in parts if p and not (len(p) > 1 and (p[0] in TOLD_BEFORE or p[-1] in TOLD_AFTER)) for word in p}
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     tag: str
+    gone: bool = False
     never: bool = False
     around: bool = False
+    discussion: bool = False
     holds_article: bool = False
+    holds_text: bool = False
+
+    @property
+    def marked(self) -> bool:
+        return not self.holds_text and (self.never or self.around and not self.holds_article)
 
 
 @dataclass(slots=True)
@@ -65,6 +85,15 @@ class Block:
     links: int
     within: tuple[Element, ...] = field(default=())
     tag: str = ""
+    linked: bool = field(init=False)
+    prose: bool = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.linked = self.links / len(self.text) > MANY_LINKS
+        self.prose = False
+        if not self.linked and len(self.text) >= LONG_BLOCK:
+            words = [w.strip(".,;:!?$%&*#\"'()") for w in self.text.lower().split()]
+            self.prose = sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
 
     @property
     def in_article(self) -> bool:
@@ -72,7 +101,7 @@ class Block:
 
     @property
     def beside(self) -> bool:
-        return any(e.never or e.around and not e.holds_article for e in self.within)
+        return any(e.gone or e.marked for e in self.within)
 
 
 class BlockParser(HTMLParser):
@@ -108,13 +137,15 @@ class BlockParser(HTMLParser):
         element = Element(tag)
         if tag not in ("html", "body"):
             hints = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "style", "hidden", "aria-hidden")}
-            words = set(_WORD.findall(" ".join(hints.get(k, "") for k in ("class", "id", "role")).lower())) if hints else set()
+            words = naming_words(" ".join(hints.get(k, "") for k in ("class", "id", "role"))) if hints else set()
             hidden = "hidden" in hints or hints.get("aria-hidden") == "true" or "display:none" in hints.get("style", "").replace(" ", "").lower()
             article = tag in ("article", "main")
             in_article = any(e.tag in ("article", "main") for e in self.open)
-            element.never = hidden or not words.isdisjoint(NEVER_TEXT) or tag in ASIDE
+            element.gone = hidden or tag in ASIDE
+            element.never = not words.isdisjoint(NEVER_TEXT)
+            element.discussion = not words.isdisjoint(DISCUSSION)
             element.around = not article and (not words.isdisjoint(AROUND_TEXT - {"header"} if in_article else AROUND_TEXT) or tag == "header" and not in_article)
-            if article and not element.never:
+            if article and not element.gone and not element.never:
                 for outer in self.open:
                     outer.holds_article = True
         self.open.append(element)
@@ -145,17 +176,57 @@ class BlockParser(HTMLParser):
                 self.links += len(data.strip())
 
 
+def keep_wrappers(blocks: list[Block]) -> None:
+    """Lets words no longer count against elements that hold most of the page's running text.
+
+    Only the outermost marked element around a block is judged, and those in it
+    after it has been let off. A notice may hold the only long text of a page of
+    short blocks, so an element other than an article needs as many blocks as
+    stand free. A discussion is the text of a page only if none stands before it.
+    """
+    # Each block with its marked elements, the outermost last, and the innermost discussion among them.
+    shown = []
+    for b in blocks:
+        if not any(e.gone for e in b.within):
+            marks = [e for e in reversed(b.within) if e.marked]
+            shown.append((b, marks, next((e for e in marks if e.discussion), None)))
+    while any(marks for _, marks, _ in shown):
+        prose: Counter[Element | None] = Counter()
+        texts: Counter[Element | None] = Counter()
+        leading: set[Element] = set()
+        for b, marks, discussion in shown:
+            outer = marks[-1] if marks else None
+            if outer and outer.discussion:
+                if not prose[None]:
+                    leading.add(outer)
+            elif discussion and not discussion.holds_text:
+                continue
+            prose[outer] += b.prose * len(b.text)
+            texts[outer] += not b.linked
+        total = prose.total()
+        written = total - sum(n for e, n in prose.items() if e and e.discussion)
+        most = {
+            e for e, n in prose.items()
+            if e and not e.discussion and 2 * n > (written if e.around else total) and (e.tag in ("article", "main") or texts[e] >= texts[None])
+        }
+        if not most and 2 * sum(prose[e] for e in leading) > total:
+            most = leading
+        if not most:
+            return
+        for e in most:
+            e.holds_text = True
+        for _, marks, _ in shown:
+            if marks and marks[-1].holds_text:
+                marks.pop()
+
+
 def first_pass(block: Block) -> bool | None:
     """True for text of the article, False for anything else, None where that is open."""
     if block.beside:
         return False
-    link_share = block.links / len(block.text)
-    if link_share > MANY_LINKS:
+    if block.linked:
         return False if block.tag in ("li", "td", "dd") or not block.in_article else None
-    words = [w.strip(".,;:!?$%&*#\"'()") for w in block.text.lower().split()]
-    if len(block.text) >= LONG_BLOCK and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
-        return True
-    return None
+    return True if block.prose else None
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -180,6 +251,7 @@ def extract(html: str) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
+    keep_wrappers(blocks)
     if any(b.in_article and not b.beside for b in blocks):
         blocks = [b for b in blocks if b.in_article and not b.beside]
     labels = [first_pass(b) for b in blocks]

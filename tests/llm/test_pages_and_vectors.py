@@ -40,6 +40,29 @@ def test_main_text(html, text):
     assert main_text.extract(html) == ("plain " + text if html.startswith("plain") else text)
 
 
+@pytest.mark.parametrize(
+    "tag",
+    [
+        "article class='post category-cookies'", "article class='post comments-open'", "article class='post social'", "main id=promo", "div id=page class='site has-banner'",
+        "div id=page class='site banner'", "div class='content has-sidebar'", "div class='content sidebar-left'", "div class='content comments'",
+    ],
+)
+def test_words_do_not_discard_the_text_of_a_page(tag):
+    name = tag.split()[0]
+    discussion = f"<ol class=comments><li class=comment><p>{LONG}</p><li class=comment><p>{LONG}</p></ol>"
+    page = f"<div class=cookies><p>Cookies.</p></div><{tag}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><div class=ad>{LONG}</div></{name}>{discussion}"
+    assert main_text.extract(page) == f"Title\n{LONG}\n{LONG}"
+    assert main_text.extract(f"<{tag}><h1>Title</h1><p>{LONG}</p>{discussion}</{name}>") == f"Title\n{LONG}"
+
+
+def test_long_notices_and_discussions_stay_out():
+    assert main_text.extract(f"<div class=cookies><p>{LONG}</p></div><h1>Lamp</h1><p>Price 5</p>") == "Lamp\nPrice 5"
+    comments = f"<div class=comments>{f'<div class=comment><p>{LONG}</p></div>' * 5}</div>"
+    assert main_text.extract(f"<div><p>{LONG}</p></div>{comments}") == LONG
+    assert main_text.extract(f"<div class=widget>{comments}</div><div><p>{LONG}</p></div>") == LONG
+    assert main_text.extract(comments) == "\n".join([LONG] * 5)
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "<p>x</p>", 2)], "page_id long, url string, html string, text int")
     assert sorted(tuple(r) for r in main_text.main_texts(pages).collect()) == [(1, None, ""), (2, "u", "x")]
