@@ -3,11 +3,14 @@
 Strict patterns with checks (number ranges, the Luhn sum) find what is certain.
 Beside them, generators with high recall propose everything that resembles an
 e-mail address, an IP address, a card or a phone number; their spans may
-overlap. Gradient-boosted trees learn from the certain spans how such a
-candidate looks and what stands around it, without seeing the checks. For each
-kind the lowest score is chosen at which ``precision`` of the candidates above
-it are certain, measured on candidates the trees were not fitted on. Other
-candidates above that score are selected too.
+overlap. Gradient-boosted trees learn how personal data looks and what stands
+around it: the certain spans are examples of it, and what fails the checks or is
+certain to be of another kind are examples of what is not. Candidates that pass
+the checks but are written in another way than the strict patterns ask, such as
+a phone number without a country code, are neither; the trees decide on them.
+For each kind the lowest score is chosen at which ``precision`` of the examples
+above it are certain, measured on examples the trees were not fitted on, and the
+undecided candidates from that score on are selected.
 
 Everything is DataFrame functions. Spark gives matches without their places,
 so texts are also split at the matches, and places are summed up from lengths.
@@ -37,16 +40,17 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 GENERATORS = {
-    "email": r"[^\s@<>]{1,80}+@[^\s@<>]{1,80}+",
+    "email": r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}._%+&'-]{0,79}+@[\p{L}\p{M}\p{N}-]{1,63}+(?:\.[\p{L}\p{M}\p{N}-]{1,63}+)*+",
     "ip": r"[0-9]++(?:[.:][0-9]++){3,7}+",
     "card": r"[0-9](?:[\x20./-]?[0-9]){10,24}+",
     "phone": r"[+(]?[0-9][\x20()./0-9-]{6,22}[0-9]",
 }
 CUES = r"(?i)mail|phone|tel|call|fax|mobil|card|visa|konto|carte|tarjeta|address|adress|direcc|\bip\b|host|server"
+COUNTRY_CODE = r"^\+(?:[0-9]{1,3}(?![0-9])|[0-9]{2})[\x20.-]?"
 AROUND = 24  # characters of context before a candidate
 MAX_FITTED = 50_000  # candidates that the trees are fitted on
 FEATURES = (
-    "length", "digits", "letters", "dots", "dashes", "blanks", "brackets", "plus", "longest_run", "groups", "joined_before", "joined_after", "cue", "digit_near", "kind_no",
+    "length", "digits", "letters", "dots", "dashes", "blanks", "brackets", "longest_run", "groups", "joined_before", "joined_after", "cue", "digit_near", "kind_no",
 )
 
 
@@ -65,13 +69,13 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
-def _certain(kind: Column, text: Column) -> Column:
-    """The checks behind the strict patterns."""
+def _passes(kind: Column, text: Column) -> Column:
+    """The checks of each kind. A match of a strict pattern that passes is certain."""
     count = F.length(_digits(text))
     parts = F.forall(F.split(text, r"\."), lambda p: F.coalesce(F.regexp_replace(p, "^0+", "").try_cast("int"), F.when(F.regexp_replace(p, "^0+", "") == "", 0), F.lit(256)) <= 255)
     return (
-        F.when(kind == "email", True)
-        .when(kind == "ip", parts)
+        F.when(kind == "email", text.rlike(r"@[^@]+\.[^@]+$"))
+        .when(kind == "ip", parts & (F.size(F.split(text, r"\.")) == 4))
         .when(kind == "card", F.when(count.between(12, 19), _luhn(_digits(text))).otherwise(False))
         .otherwise(count.between(9, 15))
     )
@@ -106,29 +110,35 @@ def _spans(texts: DataFrame) -> DataFrame:
 
 
 def _count(pattern: str) -> Column:
-    return F.regexp_count("text", F.lit(pattern)).cast("double")
+    return F.regexp_count("form", F.lit(pattern)).cast("double")
 
 
 def _with_features(candidates: DataFrame) -> DataFrame:
-    """Format and context of a candidate; nothing that the checks look at beyond the number of digits."""
-    runs = F.transform(F.regexp_extract_all("text", F.lit("[0-9]+"), F.lit(0)), lambda r: F.length(r))
+    """Format and context of a candidate; nothing that the checks look at beyond the number of digits.
+
+    The country code is left out, as every certain phone number has one: it would tell the strict pattern, not the phone number.
+    """
+    candidates = candidates.withColumn("form", F.regexp_replace("text", COUNTRY_CODE, ""))
+    runs = F.transform(F.regexp_extract_all("form", F.lit("[0-9]+"), F.lit(0)), lambda r: F.length(r))
     values = {
-        "length": F.length("text").cast("double"), "digits": _count("[0-9]"), "letters": _count(r"\p{L}"), "dots": _count(r"\."), "dashes": _count("-"),
-        "blanks": _count(" "), "brackets": _count("[()]"), "plus": _count(r"^\+"), "longest_run": F.coalesce(F.array_max(runs), F.lit(0)).cast("double"),
+        "length": F.length("form").cast("double"), "digits": _count("[0-9]"), "letters": _count(r"\p{L}"), "dots": _count(r"\."), "dashes": _count("-"),
+        "blanks": _count(" "), "brackets": _count("[()]"), "longest_run": F.coalesce(F.array_max(runs), F.lit(0)).cast("double"),
         "groups": F.size(runs).cast("double"), "joined_before": F.col("before").rlike(r"[\p{L}0-9_.=/-]$").cast("double"),
         "joined_after": F.col("after").rlike(r"^[\p{L}0-9_=/-]").cast("double"), "cue": F.col("before").rlike(CUES).cast("double"),
         "digit_near": F.col("before").rlike("[0-9]").cast("double"), "kind_no": F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("double"),
     }
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates.withColumns(values)).drop(*FEATURES)
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates.withColumns(values)).drop("form", *FEATURES)
 
 
 def _selected(spans: DataFrame, precision: float) -> DataFrame:
-    """Candidates beside the certain spans that the boosted trees select."""
+    """Candidates beside the certain spans that the boosted trees select. The label is null where neither a pattern nor a check decides."""
     certain = spans.where(~F.col("generated"))
     same = ["row", "kind", "start", "end"]
-    candidates = spans.where("generated").join(certain.select(*same, F.lit(1.0).alias("label")), same, "left").fillna(0.0, ["label"])
+    known = certain.groupBy("row", "start", "end").agg(F.collect_set("kind").alias("known"))
+    label = F.when(F.array_contains("known", F.col("kind")), 1.0).when(F.col("known").isNotNull() | ~_passes(F.col("kind"), F.col("text")), 0.0)
+    candidates = spans.where("generated").join(known, ["row", "start", "end"], "left").withColumn("label", label).drop("known")
     candidates = staged(_with_features(candidates).withColumn("part", F.pmod(F.xxhash64("text", "before"), F.lit(3))), "candidates")
-    fitted = candidates.where("part > 0").orderBy(F.xxhash64("text", "before", "row", "start")).limit(MAX_FITTED)
+    fitted = candidates.where("part > 0 AND label IS NOT NULL").orderBy(F.xxhash64("text", "before", "row", "start")).limit(MAX_FITTED)
     if fitted.agg(F.count_distinct("label")).first()[0] < 2:
         return certain.limit(0)
     model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=3).fit(staged(fitted.select("features", "label"), "fitted_candidates"))
@@ -138,15 +148,16 @@ def _selected(spans: DataFrame, precision: float) -> DataFrame:
     # At most a hundred scores for each kind.
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
     thresholds = (
-        scored.where("part = 0").groupBy("kind", "score").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("all"))
+        scored.where("part = 0 AND label IS NOT NULL").groupBy("kind", "score").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("all"))
         .withColumn("precision", F.sum("hits").over(above) / F.sum("all").over(above))
         .where(F.col("precision") >= precision).groupBy("kind").agg(F.min("score").alias("least"))
     )
-    chosen = scored.join(F.broadcast(thresholds), "kind").where("score >= least AND label = 0")
-    # A candidate that shares text with a certain span has nothing to add.
-    taken = certain.select("row", F.col("start").alias("from"), F.col("end").alias("to")).alias("t")
+    chosen = scored.join(F.broadcast(thresholds), "kind").where("score >= least AND label IS NULL")
+    # A candidate that shares text with a certain span adds something only if it is the whole of which the strict pattern found a part.
+    taken = certain.select("row", F.col("kind").alias("as"), F.col("start").alias("from"), F.col("end").alias("to")).alias("t")
     shares = (F.col("c.row") == F.col("t.row")) & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from"))
-    return chosen.alias("c").join(taken, shares, "left_anti")
+    whole = (F.col("start") <= F.col("from")) & (F.col("end") >= F.col("to")) & F.col("kind").isin(F.col("as"), "email")
+    return chosen.alias("c").join(taken, shares & ~whole, "left_anti")
 
 
 def _listed(spans: Column) -> Column:
@@ -167,7 +178,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("doc_id"), F.when(text.rlike("[0-9@]"), text).alias("text"))
     rows = staged(texts.withColumn("row", F.when(F.col("text").isNotNull(), F.monotonically_increasing_id())), "searched_texts")
     spans = _spans(rows.where("row IS NOT NULL"))
-    spans = staged(spans.where(F.col("generated") | _certain(F.col("kind"), F.col("text"))), "spans")
+    spans = staged(spans.where(F.col("generated") | _passes(F.col("kind"), F.col("text"))), "spans")
     added = _selected(spans, precision)
     both = spans.where(~F.col("generated")).select("row", "kind", "start", "end", F.lit(True).alias("certain")).unionByName(
         added.select("row", "kind", "start", "end", F.lit(False).alias("certain"))

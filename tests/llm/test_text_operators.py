@@ -184,6 +184,22 @@ def test_personal_spans(docs):
     assert got[11].n_phone == 1 and got[0].spans == "" and got[0].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_personal_data_in_other_forms(spark):
+    # All numbers and addresses are made up for this test.
+    texts = []
+    for i in range(120):
+        texts += [
+            f"Tel. +49 ({30 + i % 60}) {1000 + 7 * i} {5000 + 11 * i} today", f"from 10.{i}.3.{i + 9} at night",
+            f"write to {chr(97 + i % 26)}anna@firma.example soon", f"write to anna.{i}@firma{i % 7}.example soon",
+            f"order {4000_0000_0000_0000 + 977 * i} shipped", f"part {100_000 + i}-{i + 10} in stock", f"login root@node{i} failed",
+        ]
+    asked = ["Tel. (030) 1234 5678 today", "write to müller@firma.example, soon", "login root@node failed", "from 10.1.2.3 at night"]
+    docs = spark.createDataFrame(list(enumerate(asked + texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.span_report(personal_data.personal_spans(docs)).where("doc_id < 4").collect()}
+    assert [got[i].spans for i in range(4)] == ["phone:5:20", "email:9:29,email:11:29", "", "ip:5:13"]
+    assert [(got[i].n_email, got[i].n_phone) for i in range(2)] == [(0, 0), (1, 0)]
+
+
 def test_empty_tables(spark, tokenizer, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     model = quality.fit([], np.zeros(0))
