@@ -2,11 +2,11 @@
 
 The words of a source, document after document, are cut into blocks of equal
 length. The plan gives each source as many draws of a block as its target asks
-for. Every draw falls on an output shard at random, so a shard's counts by
-source are multinomial, given the totals. The draws of a source are mapped to
-its blocks through a pseudorandom permutation of their indexes, a new one each
-time round, so no block is drawn twice before all are drawn once. Joining draws
-and blocks by index says what the mix takes of every document.
+for, a fixed number; the mix is not divided into output shards. The draws of a
+source are mapped to its blocks through a pseudorandom permutation of their
+indexes, a new one each time round, so no block is drawn twice before all are
+drawn once. Joining draws and blocks by index says what the mix takes of every
+document.
 
 All randomness is hashing of names and numbers, so reruns agree.
 """
