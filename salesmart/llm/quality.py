@@ -17,14 +17,14 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.packing import slices
 
 MAX_LABELLED = 6000
 PASSAGE_BYTES = 1500
-MAX_PASSAGES = 32  # longer documents have longer passages, so that all of their text counts
+MAX_FITTED = 200_000  # passages that the model is fitted on
 
 # Classes of UTF-8 bytes: each ASCII sign is its own, letters are upper, lower or beyond ASCII.
 _SIGNS = [b for b in range(33, 127) if not chr(b).isalnum()]
@@ -43,7 +43,7 @@ FEATURES = CLASSES + 4
 def passages(text: str) -> np.ndarray:
     """One row of features for each passage; the empty text is one passage of zeros."""
     raw = text.encode("utf-8", "replace")
-    n = min(MAX_PASSAGES, max(1, -(-len(raw) // PASSAGE_BYTES)))
+    n = max(1, -(-len(raw) // PASSAGE_BYTES))
     rows = np.zeros((n, FEATURES), np.float32)
     for row, k in zip(rows, range(n)):
         part = raw[len(raw) * k // n : len(raw) * (k + 1) // n]
@@ -128,11 +128,16 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, steps: int = 400, width
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> Model:
     """Fit on the labelled documents, or on ``max_labelled`` of them, chosen by a hash of their ids.
 
+    They are fewer if they are so long that they have more than ``MAX_FITTED`` passages together; each one counts whole.
     Rows of ``labels`` without an id or a label don't count.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    sample = texts.select("id").join(known, "id").orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled)
+    order = [F.xxhash64("id"), "id", "label", "size"]
+    sized = texts.select("id", F.coalesce(F.ceil(F.octet_length("text") / PASSAGE_BYTES), F.lit(0)).alias("size"))
+    before = F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    chosen = sized.join(known, "id").orderBy(*order).limit(max_labelled).withColumn("before", F.coalesce(before, F.lit(0)))
+    sample = chosen.where(F.col("before") < MAX_FITTED).select("id", "label")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

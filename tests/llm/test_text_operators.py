@@ -176,6 +176,13 @@ def test_quality_on_held_out_rows(spark):
     assert {round(r.score, 6) for r in quality.score(table, unlabelled).collect()} == {0.5}
 
 
+def test_a_passage_counts_alike_in_a_long_document():
+    size = quality.PASSAGE_BYTES
+    spoiled, plain = ("BUY!! NOW!! " * size)[:size], ("some plain words " * size)[:size]
+    rows = quality.passages(plain * 300 + spoiled + plain * 300)
+    assert len(rows) == 601 and (rows[300] == quality.passages(spoiled)[0]).all()
+
+
 def test_personal_spans(docs):
     got = {r.doc_id: r for r in personal_data.span_report(personal_data.personal_spans(docs)).collect() if r.doc_id is not None}
     # The two card numbers stand apart by a comma; only the first passes the Luhn check.
