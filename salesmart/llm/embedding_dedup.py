@@ -22,7 +22,8 @@ from salesmart.llm.components import components
 from salesmart.llm.exact_dedup import HOT_SHARE, join_with_hot_keys
 from salesmart.llm.staging import staged
 
-SAMPLE = 20_000  # vectors that the rotation is learned from
+SAMPLE = 20_000  # vectors that the rotations are learned from
+FEW = 100  # vectors of a length that are too few to learn from
 BITS = 64
 TABLES = 8
 BLOCK = 2048  # vectors of a table entry that are compared at once
@@ -51,6 +52,11 @@ def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = 40, seed:
     return mean, directions @ rotation
 
 
+def random_directions(length: int, bits: int = BITS, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and projection for vectors of a length that is too rare to learn from."""
+    return np.zeros(length), np.random.default_rng(seed).normal(size=(length, bits))
+
+
 def _usable(vector: Column) -> Column:
     """Not null, without null or non-finite components, and not all zero."""
     finite = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
@@ -58,29 +64,29 @@ def _usable(vector: Column) -> Column:
 
 
 def _coded(classes: DataFrame, tables: int) -> DataFrame:
-    """Every vector once for each table, under its part of the code."""
+    """Every vector once for each table, under its part of the code. Each length has a rotation of its own."""
     rows = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
     lengths = rows.map(len)
-    width = int(lengths.mode().iloc[0]) if len(rows) else 1
-    sample = _unit(np.stack([*rows[lengths == width]]).astype(float)) if len(rows) else np.zeros((1, 1))
-    mean, projection = learn_rotation(sample)
+    rotations = {int(n): learn_rotation(_unit(np.stack([*rows[lengths == n]]).astype(float))) for n, count in lengths.value_counts().items() if count >= FEW}
 
     def encode(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            vectors = np.stack(batch.column("embedding").to_numpy(zero_copy_only=False)).astype(float)
-            signs = np.packbits((_unit(vectors) - mean) @ projection >= 0, axis=1, bitorder="little")
-            code = signs.view("<i8")[:, 0]
+            vectors = batch.column("embedding").to_numpy(zero_copy_only=False)
+            sizes, code = np.array([len(v) for v in vectors]), np.zeros(len(vectors), np.int64)
+            for n in np.unique(sizes).tolist():
+                mean, projection = rotations.get(n) or random_directions(n)
+                at = np.flatnonzero(sizes == n)
+                signs = np.packbits((_unit(np.stack(vectors[at]).astype(float)) - mean) @ projection >= 0, axis=1, bitorder="little")
+                code[at] = signs.view("<i8")[:, 0]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code)], names=[*batch.schema.names, "code"])
 
-    # Vectors of another length have no cosine with these.
-    same = classes.where(F.size("embedding") == width)
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in same.schema)
-    coded = same.mapInArrow(encode, f"{kinds}, code long")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
+    coded = classes.mapInArrow(encode, f"{kinds}, code long")
     width_bits = BITS // tables
     part = F.call_function("shiftrightunsigned", F.col("code"), (F.col("table") * width_bits).cast("int")).bitwiseAND(F.lit((1 << width_bits) - 1))
-    return coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).withColumn("entry", part)
+    return coded.withColumn("length", F.size("embedding")).withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).withColumn("entry", part)
 
 
 def _compare(threshold: float, tables: int):
@@ -130,9 +136,9 @@ def near_duplicate_vectors(
 
     Two vectors are linked if their labels are equal and not null and their
     cosine is ``threshold`` or more. ``component_id`` is the smallest id that
-    can be reached over links. Vectors that are null, zero, or hold null or
-    non-finite components link with nothing and stay, as do vectors of another
-    length than most. Rows that repeat an id are vectors of their own.
+    can be reached over links. Vectors of different lengths have no cosine.
+    Vectors that are null, zero, or hold null or non-finite components link with
+    nothing and stay. Rows that repeat an id are vectors of their own.
     """
     rows = staged(
         vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("embedding"), F.col(label_col).alias("label")), "vectors"
@@ -142,7 +148,7 @@ def near_duplicate_vectors(
     classes = staged(usable.groupBy("vector_key", "label", "embedding").agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "vector_classes")
     coded = staged(_coded(classes, tables), "vector_codes")
 
-    entry = ["label", "table", "entry"]
+    entry = ["label", "length", "table", "entry"]
     sizes = coded.groupBy(*entry).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK)
     block = F.pmod(F.xxhash64("class_id"), F.col("blocks"))

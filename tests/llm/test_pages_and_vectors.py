@@ -87,5 +87,15 @@ def test_vectors_against_all_pairs(spark):
     assert (links <= expected).all() and links.sum() >= 0.95 * expected.sum()
 
 
+def test_vectors_of_several_lengths(spark):
+    random = np.random.default_rng(4)
+    rows = []
+    for length, pairs in ((64, 150), (96, 80), (32, 10)):
+        for v in random.normal(size=(pairs, length)):
+            rows += [(len(rows) + i, (v + i * 0.01 * random.normal(size=length)).tolist(), 0) for i in range(2)]
+    got = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert all((got[i].n_links, got[i].component_id) == (1, i - i % 2) for i in range(len(rows)))
+
+
 def test_no_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
