@@ -2,9 +2,10 @@
 
 A rotation learned on a bounded sample turns vectors so that the signs of their
 components make balanced 64-bit codes. The codes are cut into ``tables`` parts,
-and each part indexes its own Hamming table: near vectors agree in all bits of
-at least one part. Vectors that share a table entry are compared by cosine on
-the original values, in double precision.
+and each part indexes its own Hamming table. Codes that differ in fewer bits
+than there are tables agree in all bits of at least one part; near vectors
+almost always do, and those that don't are not compared. Vectors that share a
+table entry are compared by cosine on the original values, in double precision.
 
 Equal vectors are one entry. Large table entries are compared block by block in
 separate tasks. Tasks return counts and one link per vector and block, so the
