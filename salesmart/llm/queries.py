@@ -12,10 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import embedding_dedup, exact_dedup, main_text, mixing, packing, personal_data, quality, simhash, token_records, url_rules
+from salesmart.llm import (
+    common_lines, embedding_dedup, exact_dedup, main_text, mixing, packing, personal_data, quality, simhash, token_alignment, token_records, url_rules, whitening,
+)
 from salesmart.sources.layers import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 GOOD = 0.7
 # Rule and whether it blocks.
 URL_RULES = [("net/", True), ("example.net/en/", False), ("example.com/de/", True), ("org/fr/", False)]
@@ -84,3 +88,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data.span_report(personal_data.personal_spans(table(spark, data_dir, "documents")))
+
+
+def token_alignment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers stand for each other in every document, scored by all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_report(table(spark, data_dir, "documents"), f"{folder}/{BYTE_LEVEL}", f"{folder}/{PIECES}")
+
+
+def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    left = common_lines.without_common_lines(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding. Deviations beyond 64 bits are null."""
+    return whitening.whitened_vectors(table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))

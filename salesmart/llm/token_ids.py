@@ -40,14 +40,14 @@ def unpack_ids(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype("<u4")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """How byte-level models write each byte: printable Latin-1 characters as themselves, the others from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-_BYTE_LETTERS = _byte_letters()
+_BYTE_LETTERS = byte_letters()
 
 
 class _Words(dict):
