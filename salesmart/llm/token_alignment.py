@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -34,14 +35,15 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.packing import slices
 from salesmart.llm.staging import staged
-from salesmart.llm.token_ids import byte_letters
+from salesmart.llm.token_ids import LAST_LATIN, byte_letters
 
 CHUNK = 8192  # documents in a bitmap
 MAX_POSTINGS = 2_000_000  # after which a chunk ends early
-MAX_CHARACTERS = 50_000_000  # of words kept with their tokens, about 10 bytes each; a full table starts afresh
-# Neither tokenizer has a token that runs on over a space or line end after a visible character.
-WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
-CROSSES_WORDS = re.compile("[^\\s▁][ \n▁]")
+MAX_WORDS = 500_000  # kept with their ids, about 250 bytes each; a full table starts afresh
+# Neither tokenizer has a token that runs on over these places: a space or line end after a visible character, a sign
+# after a letter, and a visible character after a single line end.
+WORD_START = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-z])(?=[,.;:!?])|(?<=\S\n)(?=\S)")
+CROSSES_WORDS = re.compile("[^\\s▁][ \n▁]|[A-Za-z][,.;:!?]")
 
 _loaded: dict[tuple[str, str], "WordAligner"] = {}
 
@@ -54,55 +56,106 @@ def load(byte_level: str, pieces: str) -> "WordAligner":
 
 
 class WordAligner:
-    """Tokens, links and groups of single words, found out when first asked for.
-
-    A word's entry is None if either tokenizer doesn't give its bytes back;
-    otherwise numbers of tokens of both, of groups and of links, the groups
-    written out, and each pair of ids with the number of its links.
-    """
+    """Token ids of single words in both tokenizers, found out when first asked for."""
 
     def __init__(self, byte_level: str, pieces: str):
         self.a, self.b = Tokenizer.from_file(byte_level), sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.a.encode_special_tokens = True
-        self.byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        self.tokenize, self.letters = self.a.model.tokenize, byte_letters()
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.piece_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self.by_word = not any(map(CROSSES_WORDS.search, names))
-        self.known: dict[str, tuple | None] = {}
-        self.characters = 0
+        self.a_sizes = np.array([len(self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())])  # a letter for each byte
+        self.b_sizes = np.array([len(p) for p in self.piece_bytes])
+        # Ids as they are written, by what stands behind them.
+        self.a_names, self.b_names = ({end: np.array([f"{i}{end}" for i in range(n)], object) for end in ends} for n, ends in ((len(self.a_sizes), ",|"), (len(names), ",;")))
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no words: ``slots`` numbers those that are known, and the arrays hold their ids and where these begin."""
+        self.slots: dict[str, int] = {}
+        self.ids = [np.zeros(0, np.int64)] * 2
+        self.starts = [np.zeros(1, np.int64)] * 2
 
     def words(self, text: str) -> list[str]:
         return WORD_START.split(" " + text) if self.by_word else [" " + text]
 
-    def entries(self, words: list[str]) -> list[tuple | None]:
-        if self.characters > MAX_CHARACTERS:
-            self.known, self.characters = {}, 0
-        new = [w for w in words if w not in self.known]
+    def first_ids(self, word: str) -> list[int]:
+        """Ids of the byte-level tokenizer. A space and Latin letters are one piece to its splitter, so the model can take their bytes directly."""
+        if word[0] == " " and word[1:].isalpha():
+            if word.isascii():
+                return [t.id for t in self.tokenize(self.letters[32] + word[1:])]
+            if max(word) <= LAST_LATIN:
+                return [t.id for t in self.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
+        return self.a.encode(word, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Enter the ids of new words. A word that the pieces don't give back byte for byte has none."""
+        if len(self.slots) > MAX_WORDS:
+            self.forget()
+        new = [w for w in words if w not in self.slots]
         # The model puts a space before a text and never joins a line end with anything, so what follows both is the word alone.
-        for word, b in zip(new, self.b.encode(["\n" + w for w in new], num_threads=1)):
-            self.known[word] = self.align(word, b[2:])
-            self.characters += len(word) + 50
-        return [self.known[w] for w in words]
-
-    def align(self, word: str, b: list[int]) -> tuple | None:
-        found, raw = self.a.encode(word, add_special_tokens=False), word.encode("utf-8", "replace")
-        a, b_bytes = found.ids, [self.piece_bytes[i] for i in b]
-        if bytes(self.byte_of[c] for t in found.tokens for c in t) != raw or b"".join(b_bytes) != raw:
-            return None
-        a_ends, b_ends = (list(accumulate(map(len, parts))) for parts in (found.tokens, b_bytes))
-        a_at, b_at = ({end: i + 1 for i, end in enumerate(ends)} for ends in (a_ends, b_ends))
-        groups, pairs, links, i, j = [], Counter(), 0, 0, 0
-        for end in a_ends:
-            if end in b_at:
-                own_a, own_b = a[i : a_at[end]], b[j : b_at[end]]
-                i, j = a_at[end], b_at[end]
-                groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-                links += len(own_a) * len(own_b)
-                several_b = Counter(own_b)
-                for x, n in Counter(own_a).items():
-                    for y, m in several_b.items():
-                        pairs[x << 32 | y] += n * m
-        return len(a), len(b), len(groups), links, ";".join(groups), list(pairs), list(pairs.values())
+        pieces = [ids[2:] for ids in self.b.encode(["\n" + w for w in new], num_threads=1)]
+        if b"".join(map(self.piece_bytes.__getitem__, chain.from_iterable(pieces))) != "".join(new).encode("utf-8", "replace"):
+            pieces = [ids if b"".join(map(self.piece_bytes.__getitem__, ids)) == w.encode("utf-8", "replace") else [] for w, ids in zip(new, pieces)]
+        for i, found in enumerate((list(map(self.first_ids, new)), pieces)):
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.ids[i] = np.concatenate([self.ids[i], np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())])
+            self.starts[i] = np.concatenate([self.starts[i], self.starts[i][-1] + np.cumsum(sizes)])
+        self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
+
+    def align(self, column: pa.Array) -> "AlignedWords":
+        """Groups and links of distinct words, for all of them at once."""
+        words = column.to_pylist()
+        self.learn(words)
+        slot, raw, word = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words)), pc.binary_length(column).to_numpy().astype(np.int64), np.arange(len(words))
+        (a_start, n_a), (b_start, n_b) = ((starts[slot], starts[slot + 1] - starts[slot]) for starts in self.starts)
+        a = self.ids[0][_expanded(a_start, n_a)]
+        sound = (n_b > 0) & (np.bincount(np.repeat(word, n_a), self.a_sizes[a], len(words)) == raw)
+        n_a, n_b = np.where(sound, n_a, 0), np.where(sound, n_b, 0)
+        a, b = self.ids[0][_expanded(a_start, n_a)], self.ids[1][_expanded(b_start, n_b)]
+
+        # Words lie one behind the other, so places where tokens end are compared over all of them.
+        a_ends, b_ends, word_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), np.cumsum(np.where(sound, raw, 0))
+        cut = np.zeros((2, (word_ends[-1] if len(word_ends) else 0) + 1), bool)
+        cut[0, a_ends], cut[1, b_ends] = True, True
+        cuts = np.cumsum(cut.all(0))
+        a_group, b_group, n_groups = cuts[a_ends - 1], cuts[b_ends - 1], np.diff(cuts[word_ends], prepend=0)
+        a_size, b_size = (np.bincount(g, minlength=cuts[-1]) for g in (a_group, b_group))
+        group_word = np.repeat(word, n_groups)
+
+        # Each group written out: its first ids, then the others.
+        parts = np.empty(len(a) + len(b), object)
+        before_a, before_b = np.cumsum(b_size) - b_size, np.cumsum(a_size)
+        last_a, last_b = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
+        parts[np.arange(len(a)) + before_a[a_group]] = np.where(last_a, self.a_names["|"][a], self.a_names[","][a])
+        parts[np.arange(len(b)) + before_b[b_group]] = np.where(last_b, self.b_names[";"][b], self.b_names[","][b])
+        parts, ends = parts.tolist(), np.cumsum(n_a + n_b).tolist()
+        written = ["".join(parts[i:j]) for i, j in zip([0, *ends], ends)]
+
+        # Equal ids in a group are counted before they are paired, so a long run of one sign makes few pairs.
+        (a_key, a_times), (b_key, b_times) = (_summed(g << 32 | ids, np.ones(len(g), np.int64)) for g, ids in ((a_group, a), (b_group, b)))
+        partners = np.bincount(b_key >> 32, minlength=cuts[-1])
+        each = partners[a_key >> 32]
+        other = _expanded((np.cumsum(partners) - partners)[a_key >> 32], each)
+        own = np.repeat(np.arange(len(a_key)), each)
+        links = np.bincount(group_word, a_size * b_size, len(word)).astype(np.int64)
+        pair_word = group_word[a_key[own] >> 32]
+        return AlignedWords(
+            sound, np.stack([n_a, n_b, n_groups, links], 1), written,
+            (a_key[own] & 0xFFFFFFFF) << 32 | b_key[other] & 0xFFFFFFFF, a_times[own] * b_times[other], np.bincount(pair_word, minlength=len(word)),
+        )
+
+
+class AlignedWords(NamedTuple):
+    """``counts``: tokens of both, groups, links; ``pairs`` and their ``times``: ``n_pairs`` of each word, one word behind the other."""
+
+    sound: np.ndarray
+    counts: np.ndarray
+    written: list[str]
+    pairs: np.ndarray
+    times: np.ndarray
+    n_pairs: np.ndarray
 
 
 def _expanded(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,33 +172,29 @@ def _summed(key: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return key[first], np.add.reduceat(times, first) if len(first) else times
 
 
-def align_texts(aligner: WordAligner, texts: list[str | None]) -> tuple[list[tuple], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text (n_a, n_b, n_groups, n_links, groups); and the links of all as arrays of pair, text and times."""
+def align_texts(aligner: WordAligner, texts: list[str | None]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text n_a, n_b, n_groups and n_links, and its groups; then the links of all texts as arrays of pair, text and times."""
     split = [aligner.words(t) if t else [] for t in texts]
-    column = pa.array([w for words in split for w in words], pa.string()).dictionary_encode()
-    entries = aligner.entries(column.dictionary.to_pylist())
+    column = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+    found = aligner.align(column.dictionary)
     word, sizes = column.indices.to_numpy(), np.fromiter(map(len, split), np.int64, len(split))
-    text = np.repeat(np.arange(len(split)), sizes)
-    sound = np.array([e is not None for e in entries], bool)
+    text, ends, n_words = np.repeat(np.arange(len(split)), sizes), np.cumsum(sizes), max(len(found.sound), 1)
     whole = np.ones(len(split), bool)
-    whole[text[~sound[word]]] = False
-    entries = [e or (0, 0, 0, 0, "", [], []) for e in entries]
-    ends = np.cumsum(sizes)
-    counts = np.vstack([np.zeros((1, 4), np.int64), np.cumsum(np.array([e[:4] for e in entries], np.int64).reshape(-1, 4)[word], 0)])
-    totals = np.where(whole[:, None], counts[ends] - counts[ends - sizes], 0).tolist()
-    written = [e[4] for e in entries]
-    rows = [(*n, ";".join([written[w] for w in word[end - size : end].tolist()]) if good else "") for n, good, end, size in zip(totals, whole, ends.tolist(), sizes.tolist())]
+    whole[text[~found.sound[word]]] = False
+    counts = np.vstack([np.zeros((1, 4), np.int64), np.cumsum(found.counts[word], 0)])
+    totals = np.where(whole[:, None], counts[ends] - counts[ends - sizes], 0)
+    at = word.tolist()
+    written = ["".join([found.written[w] for w in at[j - n : j]])[:-1] if good else "" for good, j, n in zip(whole, ends.tolist(), sizes.tolist())]
 
     keep = whole[text]
-    held, times = _summed(text[keep] * len(entries) + word[keep], np.ones(keep.sum(), np.int64))
-    pool = np.array([p for e in entries for p in e[5]], np.int64)
-    pool_times = np.array([n for e in entries for n in e[6]], np.int64)
-    pool_sizes = np.fromiter((len(e[5]) for e in entries), np.int64, len(entries))
-    own = held % max(len(entries), 1)
-    at = _expanded((np.cumsum(pool_sizes) - pool_sizes)[own], pool_sizes[own])
-    pairs, pair_no = np.unique(pool, return_inverse=True)
-    key, times = _summed(np.repeat(held // max(len(entries), 1), pool_sizes[own]) * len(pairs) + pair_no[at], np.repeat(times, pool_sizes[own]) * pool_times[at])
-    return rows, (pairs[key % max(len(pairs), 1)], key // max(len(pairs), 1), times)
+    held, times = _summed(text[keep] * n_words + word[keep], np.ones(keep.sum(), np.int64))
+    own = held % n_words
+    each = found.n_pairs[own]
+    place = _expanded((np.cumsum(found.n_pairs) - found.n_pairs)[own], each)
+    pairs, pair_no = np.unique(found.pairs, return_inverse=True)
+    key, times = _summed(np.repeat(held // n_words, each) * len(pairs) + pair_no[place], np.repeat(times, each) * found.times[place])
+    n_pairs = max(len(pairs), 1)
+    return totals, written, (pairs[key % n_pairs], (key // n_pairs).astype(np.int32), times.astype(np.int32))
 
 
 def compressed(places: np.ndarray) -> bytes:
@@ -195,7 +244,7 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id
             yield table(
                 id_type, chunk=pa.array(np.full(len(a), chunk)), a=pa.array((own >> 32).astype(np.int32)), b=pa.array((own & 0xFFFFFFFF).astype(np.int32)),
                 planes=pa.array([planes(place[i:j], times[i:j]) for i, j in zip(a.tolist(), b.tolist())], pa.list_(pa.binary())),
-                documents=pa.array(b - a), links=pa.array(np.add.reduceat(times[: b[-1]], a)),
+                documents=pa.array(b - a), links=pa.array(np.add.reduceat(times[: b[-1]], a, dtype=np.int64)),
             )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,15 +256,14 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id
                     if found and (used + part.num_rows > CHUNK or sum(len(f[0]) for f in found) > MAX_POSTINGS):
                         yield from lists(id_type, chunk, found)
                         chunk, used, found = chunk + 1, 0, []
-                    rows, (pair, text, times) = align_texts(aligner, part.column(1).to_pylist())
-                    found.append((pair, text + used, times))
-                    numbers = [pa.array(c, pa.int64()) for c in zip(*(r[:4] for r in rows))]
-                    digests = pa.array([hashlib.sha256(r[4].encode()).hexdigest() if r[0] else "" for r in rows])
+                    totals, written, (pair, text, times) = align_texts(aligner, part.column(1).to_pylist())
+                    found.append((pair, text + np.int32(used), times))
+                    digests = pa.array([hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written])
                     yield table(
-                        id_type, chunk=pa.array(np.full(len(rows), chunk)), place=pa.array(np.arange(used, used + len(rows), dtype=np.int32)), doc_id=part.column(0),
-                        **dict(zip(("n_a", "n_b", "n_groups", "n_links"), numbers)), groups_sha256=digests,
+                        id_type, chunk=pa.array(np.full(len(totals), chunk)), place=pa.array(np.arange(used, used + len(totals), dtype=np.int32)), doc_id=part.column(0),
+                        **dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, totals.T))), groups_sha256=digests,
                     )
-                    used += len(rows)
+                    used += len(totals)
         if found:
             yield from lists(id_type, chunk, found)
 
