@@ -550,3 +550,50 @@ days AS (SELECT CAST(unnest(generate_series(min(OrderDate), max(OrderDate), INTE
 SELECT day, count(*) FILTER (OrderDate = day) AS placed, count(*) FILTER (ShipDate = day) AS shipped,
        count(*) FILTER (OrderDate <= day AND (ShipDate > day OR ShipDate IS NULL)) AS waiting
 FROM days, dated GROUP BY day""")
+
+FREIGHT_ALLOCATION = _q("""
+, weighed AS (
+    SELECT DISTINCT SalesOrderID, SalesOrderDetailID, TotalOrderFreight, CAST(abs(TotalOrderFreight) * 10000 AS HUGEINT) AS steps,
+           CAST(greatest(coalesce(TotalLineExtendedPrice, 0), 0) * 10000 AS HUGEINT) AS price
+    FROM publish_orders
+),
+shares AS (
+    SELECT *, CASE WHEN sum(price) OVER o > 0 THEN price ELSE 1 END AS weight FROM weighed WINDOW o AS (PARTITION BY SalesOrderID)
+),
+cut AS (
+    SELECT *, steps * weight // CAST(sum(weight) OVER o AS HUGEINT) AS share, steps * weight % CAST(sum(weight) OVER o AS HUGEINT) AS lost
+    FROM shares WINDOW o AS (PARTITION BY SalesOrderID)
+)
+SELECT SalesOrderID, SalesOrderDetailID, TotalOrderFreight,
+       CAST(CASE WHEN TotalOrderFreight < 0 THEN -1 ELSE 1 END * CAST(share + CAST(row_number() OVER (PARTITION BY SalesOrderID ORDER BY lost DESC, SalesOrderDetailID)
+            <= steps - sum(share) OVER (PARTITION BY SalesOrderID) AS INTEGER) AS DECIMAL(19, 0)) * 0.0001 AS DECIMAL(19, 4)) AS AllocatedFreight
+FROM cut""")
+
+PRICE_OUTLIERS = """
+WITH lines AS (
+    SELECT DISTINCT SalesOrderDetailID, ProductID, CAST(UnitPrice - UnitPriceDiscount AS DECIMAL(20, 4)) AS net_price FROM sales_order_detail
+    WHERE UnitPrice IS NOT NULL AND UnitPriceDiscount IS NOT NULL AND ProductID IN (SELECT ProductID FROM products)
+),
+usual AS (SELECT ProductID, quantile_disc(net_price, 0.5) AS usual_price FROM lines GROUP BY 1)
+SELECT SalesOrderDetailID, ProductID, net_price, usual_price FROM lines JOIN usual USING (ProductID)
+WHERE CASE WHEN usual_price > 0 THEN net_price * 2 < usual_price OR net_price > usual_price * 2 ELSE net_price <> usual_price END"""
+
+AUDIT_SAMPLE_BY_VALUE = """
+WITH lines AS (
+    SELECT DISTINCT SalesOrderDetailID, CAST(OrderQty * (UnitPrice - UnitPriceDiscount) * 10000 AS HUGEINT) AS steps FROM sales_order_detail
+    WHERE OrderQty * (UnitPrice - UnitPriceDiscount) > 0
+),
+laid AS (SELECT *, CAST(sum(steps) OVER (ORDER BY SalesOrderDetailID) - steps AS HUGEINT) AS before FROM lines),
+plan AS (SELECT (CAST(sum(steps) AS HUGEINT) + 999) // 1000 AS interval_steps FROM lines),
+draws AS (SELECT interval_steps, interval_steps * 618 // 1000 + k * interval_steps AS place FROM plan, range(1001) t(k))
+SELECT SalesOrderDetailID, CAST(steps * 0.0001 AS DECIMAL(31, 4)) AS amount, CAST(before * 0.0001 AS DECIMAL(38, 4)) AS amount_before,
+       CAST(interval_steps * 0.0001 AS DECIMAL(38, 4)) AS sampling_interval, count(*) AS hits
+FROM laid JOIN draws ON place >= before AND place < before + steps GROUP BY ALL"""
+
+REVENUE_ROLLUP = _q("""
+, dated AS (SELECT *, CAST(year(OrderDate) AS INTEGER) AS Year, CAST(month(OrderDate) AS INTEGER) AS Month FROM lines)
+SELECT CASE WHEN grouping(Year) = 1 THEN 'all' WHEN grouping(Month) = 1 THEN 'year' ELSE 'month' END AS time_level,
+       CASE WHEN grouping(ProductCategoryName) = 1 THEN 'all' WHEN grouping(ProductSubCategoryName) = 1 THEN 'category' ELSE 'subcategory' END AS product_level,
+       Year, Month, ProductCategoryName, ProductSubCategoryName,
+       CAST(sum(TotalLineExtendedPrice) AS DECIMAL(38, 4)) AS TotalRevenue, count(*) AS line_count, count(DISTINCT SalesOrderID) AS order_count
+FROM dated GROUP BY ROLLUP (Year, Month), ROLLUP (ProductCategoryName, ProductSubCategoryName)""")

@@ -25,7 +25,7 @@ from salesmart.functions import (
     where_known,
     where_present,
 )
-from salesmart.operators import audit, publish, reports, sales_analysis
+from salesmart.operators import audit, order_finance, publish, reports, returns, sales_analysis
 from salesmart.plans.mart import SalesMart, extract_path
 from salesmart.schemas import RAW_SALES_DETAIL, RAW_SALES_HEADER
 from salesmart.sources.extracts import read_extract_with_position
@@ -449,3 +449,32 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed, shipped and waiting on each calendar day."""
     return sales_analysis.daily_order_backlog(_mart(spark, data_dir).raw_sales_header)
+
+
+# ---- money in order lines -----------------------------------------------------------------
+
+
+def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which earlier purchases each returned unit was taken from."""
+    return returns.match_returns(_mart(spark, data_dir).publish_orders())
+
+
+def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's freight, shared out over its lines."""
+    return order_finance.allocate_freight(_mart(spark, data_dir).publish_orders())
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines sold for less than half or more than twice their product's usual price."""
+    mart = _mart(spark, data_dir)
+    return order_finance.price_outliers(mart.store_sales_detail, mart.store_products)
+
+
+def audit_sample_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A thousand draws from the value of all order lines."""
+    return order_finance.sample_by_value(_mart(spark, data_dir).store_sales_detail)
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue at every level of time and product."""
+    return order_finance.revenue_rollup(_mart(spark, data_dir).lines_with_product())

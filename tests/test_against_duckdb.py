@@ -80,6 +80,10 @@ CASES = {
     "frequently_bought_together": (q.frequently_bought_together, sql.FREQUENTLY_BOUGHT_TOGETHER, False),
     "customer_cohort_retention": (q.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION, False),
     "daily_order_backlog": (q.daily_order_backlog, sql.DAILY_ORDER_BACKLOG, False),
+    "freight_allocation": (q.freight_allocation, sql.FREIGHT_ALLOCATION, False),
+    "price_outliers": (q.price_outliers, sql.PRICE_OUTLIERS, False),
+    "audit_sample_by_value": (q.audit_sample_by_value, sql.AUDIT_SAMPLE_BY_VALUE, False),
+    "revenue_rollup": (q.revenue_rollup, sql.REVENUE_ROLLUP, False),
 }
 
 
