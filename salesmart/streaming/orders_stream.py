@@ -2,7 +2,7 @@
 
 Line files land in a folder and are read in arrival order, any number per
 micro-batch. Headers and the product master are read whole as static tables
-(a stream-static join per batch). No watermark is set: a late line is
+(a stream-static join per batch), unless headers arrive as a stream too. No watermark is set: a late line is
 counted like any other and updates its old year's totals, and the state kept
 is one row per group (years x colours, or categories), not per line.
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import order_year, rounded_mean
 from salesmart.operators import conform, publish
-from salesmart.schemas import COLOR_PLACEHOLDER, RAW_SALES_DETAIL
+from salesmart.schemas import COLOR_PLACEHOLDER, RAW_SALES_DETAIL, RAW_SALES_HEADER
 
 
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,25 +32,41 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return conform.store_sales_detail(reader.parquet(landing_dir))
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool, state_partitions: int | None = None):
+def header_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed order headers from Parquet files arriving in ``landing_dir``, oldest file first."""
+    reader = spark.readStream.schema(RAW_SALES_HEADER).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return conform.store_sales_header(reader.parquet(landing_dir))
+
+
+# State that grows with the orders: on the executors' disks, and only its changes are written to the checkpoint.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _run(writer, checkpoint_dir: str, available_now: bool, state_partitions: int | None = None, settings: dict[str, str] | None = None):
     """Start the query; with ``available_now`` wait until it has processed what has landed.
 
-    ``state_partitions`` sets how many partitions hold aggregation state. It
-    is read once, when the query first starts, and then kept in the
-    checkpoint; the session's own setting is restored right after the start.
-    Start queries of one session from one thread, since the setting is
-    session-wide for that moment.
+    ``state_partitions`` sets how many partitions hold state, and ``settings``
+    more of the session's settings. They are read once, when the query starts;
+    the session's own ones are restored right after. Start queries of one
+    session from one thread, since settings are session-wide for that moment.
     """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     spark = SparkSession.active()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = {**(settings or {}), **({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})}
+    previous = {key: spark.conf.get(key, None) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         query = writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -76,6 +92,27 @@ def publish_orders_stream(
     return _run(writer, checkpoint_dir, available_now)
 
 
+def publish_arriving_orders(
+    lines: DataFrame,
+    headers: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int = 200,
+):
+    """Append published order lines to the table at ``table_dir`` while lines and headers both keep arriving.
+
+    A line waits until its header comes, and a header serves all lines after it,
+    however long that takes: nothing is dropped for lateness. So the state keeps
+    every line and header, as a header received again doubles lines published
+    long ago. It lies on the executors' disks and is divided into
+    ``state_partitions``, which can't be changed later: choose as many as the
+    orders of all years will need.
+    """
+    writer = publish.publish_orders(lines, headers).writeStream.format("parquet").option("path", table_dir).outputMode("append")
+    return _run(writer, checkpoint_dir, available_now, state_partitions, LARGE_STATE)
+
+
 def _replace_each_batch(table_dir: str, finish=None):
     """foreachBatch writer that makes the full result of each batch the table's current state.
 
@@ -96,7 +133,7 @@ def _replace_each_batch(table_dir: str, finish=None):
 def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest complete result that a report stream has left at ``table_dir``."""
     states = spark.read.parquet(f"{table_dir}/states")
-    newest = states.agg(F.max(F.struct("batch", "entered", "state"))["state"]).first()[0]
+    newest = states.agg(F.max(F.struct("entered", "batch", "state"))["state"]).first()[0]
     return spark.read.parquet(f"{table_dir}/{newest}")
 
 
