@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import audit, demand, publish, reports
+from salesmart.operators import audit, clustering, customer_days, demand, publish, reports
 from salesmart.plans.mart import SalesMart
 from salesmart.schemas import EXTRACTS
 from salesmart.sources.layers import job_dir, register_layer, write_table
@@ -302,6 +302,22 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, warehouse: str |
     )
 
 
+def clustered_order_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, parts: int = 256) -> DataFrame:
+    """Write the published lines ordered for filters on date, product and customer; return how much of the table each kind of filter reads."""
+    columns = ["OrderDate", "ProductID", "CustomerID"]
+    orders = clustering.clustered(SalesMart(spark, data_dir).publish_orders(), columns, parts)
+    stored = persist(spark, {"clustered_orders": orders}, warehouse or warehouse_dir(spark))["clustered_orders"]
+    return _union([clustering.parts_read(stored, c) for c in columns])
+
+
+def customers_in_any_period(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write one summary of customers per day, and tell from these alone how many bought in every span of whole months."""
+    summaries = customer_days.daily_customers(SalesMart(spark, data_dir).publish_orders())
+    kept = persist(spark, {"daily_customers": summaries}, warehouse or warehouse_dir(spark))["daily_customers"]
+    found = customer_days.customers_between(kept, customer_days.month_spans(kept))
+    return found.select(F.col("first_day").alias("first_month"), F.trunc("last_day", "month").alias("last_month"), "customers")
+
+
 def sql_over_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1 asked in SQL over the publish layer registered by name."""
     mart = SalesMart(spark, data_dir)

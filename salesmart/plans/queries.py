@@ -25,7 +25,7 @@ from salesmart.functions import (
     where_known,
     where_present,
 )
-from salesmart.operators import audit, order_finance, publish, reports, returns, sales_analysis
+from salesmart.operators import audit, lookalikes, order_finance, publish, reports, returns, sales_analysis
 from salesmart.plans.mart import SalesMart, extract_path
 from salesmart.schemas import RAW_SALES_DETAIL, RAW_SALES_HEADER
 from salesmart.sources.extracts import read_extract_with_position
@@ -478,3 +478,8 @@ def audit_sample_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue at every level of time and product."""
     return order_finance.revenue_rollup(_mart(spark, data_dir).lines_with_product())
+
+
+def product_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products whose descriptions are nearly the same."""
+    return lookalikes.lookalikes(_mart(spark, data_dir).store_products)

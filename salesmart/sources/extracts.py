@@ -61,7 +61,12 @@ def read_extract_with_position(spark: SparkSession, path: str, schema: StructTyp
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether text in a CSV file runs on over line ends: then some line holds an odd number of quotes."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool | None = None) -> DataFrame:
     """Read CSV with a header row.
 
     With ``schema`` the header names are ignored and columns bind by position;
@@ -69,9 +74,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     reader infers types, which costs an extra pass over the file and can turn
     'true' into a boolean or '279.0' into a double.
 
-    Text may hold line breaks. That makes each file one task; for large files
-    known to have none, ``multi_line=False`` lets Spark split them.
+    Text may hold line breaks, and then each file has to be one task. Unless
+    ``multi_line`` says so, the lines are looked through first, so that large
+    files without any are split.
     """
+    if multi_line is None:
+        multi_line = has_line_breaks(spark, path)
     reader = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -64,7 +65,7 @@ def write_table(
     """Write ``df`` to a new folder below ``path`` and point the named table ``name`` to it.
 
     The files of earlier runs stay, so results that still read them remain
-    valid; remove old folders when nothing reads them any more.
+    valid; ``unused_folders`` lists those that no table points to any more.
 
     ``bucket_by=(n, column)`` writes n buckets hashed and sorted on the
     column, so later joins and groupings on it between tables bucketed alike
@@ -87,3 +88,22 @@ def write_table(
 def write_layer(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write every table of a layer under ``root``; returns each table read back."""
     return {name: write_table(df, name, f"{root}/{name}") for name, df in tables.items()}
+
+
+def unused_folders(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Folders that earlier runs of ``write_table`` left below ``root``: folder, files, bytes and last_written.
+
+    Only folders are listed that no table of the current database points to and
+    that nothing was written to for ``days``. They are not removed: a result
+    that was kept longer may still read them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path", "length", "modificationTime")
+    folder = F.regexp_extract("path", "^(.*/[0-9a-f]{32})/", 1)
+    found = files.groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("last_written"))
+    database = spark.catalog.currentDatabase()
+    tables = [f"{database}.{t.name}" for t in spark.catalog.listTables(database) if not t.isTemporary]
+    used = [r.data_type for t in tables for r in spark.sql(f"DESCRIBE TABLE EXTENDED {t}").where("col_name = 'Location'").collect()]
+    # Locations are written with one slash or three behind "file:".
+    plain = F.regexp_replace("folder", "^file:/+", "/")
+    kept = [re.sub("^file:/+", "/", location) for location in used]
+    return found.where((F.col("folder") != "") & ~plain.isin(kept) & (F.col("last_written") < F.current_timestamp() - F.make_dt_interval(F.lit(days))))

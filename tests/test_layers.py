@@ -6,7 +6,7 @@ import os
 import subprocess
 import sys
 
-from salesmart.sources.layers import fresh_dir, job_dir, shared_dir, write_layer
+from salesmart.sources.layers import fresh_dir, job_dir, shared_dir, unused_folders, write_layer
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -41,3 +41,11 @@ def test_a_view_of_the_same_name_does_not_hide_the_table(spark, tmp_path):
     spark.range(3).createOrReplaceTempView("layer_under_view")
     written = write_layer({"layer_under_view": spark.range(5)}, str(tmp_path))
     assert written["layer_under_view"].count() == 5
+
+
+def test_folders_of_earlier_runs_are_listed(spark, tmp_path):
+    for n in (2, 3):
+        write_layer({"written_twice": spark.range(n)}, str(tmp_path))
+    assert unused_folders(spark, str(tmp_path)).count() == 0
+    [old] = unused_folders(spark, str(tmp_path), days=0).collect()
+    assert spark.read.parquet(old.folder).count() == 2

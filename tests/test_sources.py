@@ -11,7 +11,7 @@ from salesmart.operators import conform
 from salesmart.plans import queries as q
 from salesmart.plans.mart import SalesMart
 from salesmart.schemas import RAW_SALES_HEADER, STORE_PRODUCTS, STORE_SALES_DETAIL, STORE_SALES_HEADER
-from salesmart.sources.extracts import read_csv, write_csv
+from salesmart.sources.extracts import has_line_breaks, read_csv, write_csv
 from salesmart.operators.reports import revenue_by_year, top_color_per_year
 from tests.conftest import delivery
 
@@ -79,3 +79,12 @@ def test_csv_keeps_rows_with_line_breaks_quotes_and_commas(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, "n long, t string"), str(tmp_path / "csv"))
     back = read_csv(spark, str(tmp_path / "csv"), spark.createDataFrame(rows, "n long, t string").schema)
     assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_line_breaks_in_text_are_noticed(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    plain.write_text('a,b\n1,"say ""x"" twice"\n2,y\n')
+    broken.write_text('a,b\n1,"first\nsecond"\n2,y\n')
+    assert not has_line_breaks(spark, str(plain)) and has_line_breaks(spark, str(broken))
+    assert [r.b for r in read_csv(spark, str(plain)).collect()] == ['say "x" twice', "y"]
+    assert [r.b for r in read_csv(spark, str(broken)).collect()] == ["first\nsecond", "y"]
