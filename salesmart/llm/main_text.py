@@ -1,10 +1,11 @@
 """Main text of web pages by two-pass block rules.
 
-A page is cut into blocks of text. The first pass decides blocks by where they
-stand (navigation, forms, comments and the like go), by how much of them is
-links, and by length and share of stop words. What is too short or too unusual
-to tell stays open, and the second pass gives it the label of the nearest
-decided block. Words in class, id and role tell of a place only as long as the
+A page is cut into blocks of text, and those that stand in navigation, forms,
+comments and the like go. The first pass decides the others by how much of them
+is links, and by length and share of stop words. What is too short to tell stays
+open, and the second pass gives it the label of the nearest decided block. Links
+around a text tell nothing about it where no text was decided, so a page in any
+language and of any length keeps its text. Words in class, id and role tell of a place only as long as the
 element that bears them does not hold most of the page's running text.
 """
 
@@ -32,13 +33,17 @@ STOP_WORDS = frozenset(
 MANY_LINKS = 0.5  # share of a block's characters
 LONG_BLOCK = 70  # characters
 STOP_SHARE = 0.2  # of a block's words
+SENTENCE = 5  # words from which the share of stop words tells something
+MAX_DEPTH = 512  # of nested elements, as in browsers; deeper ones stand beside each other
 
-SKIPPED = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video", "map"}
+SKIPPED = {"script", "style", "noscript", "template", "head", "title", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video", "map"}
 ASIDE = {"nav", "aside", "footer", "form", "button", "select", "textarea", "dialog", "menu", "fieldset"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "ruby",
     "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+    "math", "menclose", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup",
+    "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics",
 }
 # Words in class, id or role that mark what is not the article, wherever it stands.
 NEVER_TEXT = {
@@ -84,20 +89,18 @@ class Block:
     text: str
     links: int
     within: tuple[Element, ...] = field(default=())
-    tag: str = ""
+    in_article: bool = False
     linked: bool = field(init=False)
+    long: bool = field(init=False)
+    sentence: bool = field(init=False)
     prose: bool = field(init=False)
 
     def __post_init__(self) -> None:
         self.linked = self.links / len(self.text) > MANY_LINKS
-        self.prose = False
-        if not self.linked and len(self.text) >= LONG_BLOCK:
-            words = [w.strip(".,;:!?$%&*#\"'()") for w in self.text.lower().split()]
-            self.prose = sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
-
-    @property
-    def in_article(self) -> bool:
-        return any(e.tag in ("article", "main") for e in self.within)
+        self.long = not self.linked and len(self.text) >= LONG_BLOCK
+        words = [] if self.linked else [w.strip(".,;:!?$%&*#\"'()") for w in self.text.lower().split()]
+        self.sentence = len(words) >= SENTENCE and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+        self.prose = self.long and self.sentence
 
     @property
     def beside(self) -> bool:
@@ -112,14 +115,13 @@ class BlockParser(HTMLParser):
         self.open: list[Element] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.links = self.skipping = self.linking = 0
+        self.links = self.skipping = self.linking = self.articles = 0
 
     def flush(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                tag = next((e.tag for e in reversed(self.open) if e.tag not in INLINE), "")
-                self.blocks.append(Block(text, self.links, tuple(self.open), tag))
+                self.blocks.append(Block(text, self.links, tuple(self.open), self.articles > 0))
             self.parts, self.links = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,13 +136,15 @@ class BlockParser(HTMLParser):
                 self._close(lambda e: e.tag == "head")
             while self.open and (self.open[-1].tag in INLINE or self.open[-1].tag == "p" or self.open[-1].tag == tag and tag in ("li", "td", "th", "tr", "option", "dt", "dd")):
                 self._pop()
+        if len(self.open) >= MAX_DEPTH:
+            self._pop()
         element = Element(tag)
         if tag not in ("html", "body"):
             hints = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "style", "hidden", "aria-hidden")}
             words = naming_words(" ".join(hints.get(k, "") for k in ("class", "id", "role"))) if hints else set()
             hidden = "hidden" in hints or hints.get("aria-hidden") == "true" or "display:none" in hints.get("style", "").replace(" ", "").lower()
             article = tag in ("article", "main")
-            in_article = any(e.tag in ("article", "main") for e in self.open)
+            in_article = self.articles > 0
             element.gone = hidden or tag in ASIDE
             element.never = not words.isdisjoint(NEVER_TEXT)
             element.discussion = not words.isdisjoint(DISCUSSION)
@@ -149,13 +153,15 @@ class BlockParser(HTMLParser):
                 for outer in self.open:
                     outer.holds_article = True
         self.open.append(element)
-        self.skipping += tag in SKIPPED
-        self.linking += tag == "a"
+        self._count(tag, 1)
+
+    def _count(self, tag: str, change: int) -> None:
+        self.skipping += change * (tag in SKIPPED)
+        self.linking += change * (tag == "a")
+        self.articles += change * (tag in ("article", "main"))
 
-    def _pop(self) -> None:
-        tag = self.open.pop().tag
-        self.skipping -= tag in SKIPPED
-        self.linking -= tag == "a"
+    def _pop(self, at: int = -1) -> None:
+        self._count(self.open.pop(at).tag, -1)
 
     def _close(self, wanted) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if wanted(self.open[i])), None)
@@ -165,9 +171,9 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        elif not any(e.tag == tag for e in self.open[-8:]):
-            return
-        self._close(lambda e: e.tag == tag)
+            self._close(lambda e: e.tag == tag)
+        elif at := next((i for i in range(len(self.open), 0, -1) if self.open[i - 1].tag == tag), 0):
+            self._pop(at - 1)  # what was opened in it goes on
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -221,12 +227,10 @@ def keep_wrappers(blocks: list[Block]) -> None:
 
 
 def first_pass(block: Block) -> bool | None:
-    """True for text of the article, False for anything else, None where that is open."""
-    if block.beside:
-        return False
+    """True for text of the article, False for anything else, None where that is open, as for links within an article."""
     if block.linked:
-        return False if block.tag in ("li", "td", "dd") or not block.in_article else None
-    return True if block.prose else None
+        return None if block.in_article else False
+    return True if block.long or block.sentence else None
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -251,14 +255,18 @@ def extract(html: str) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
+    if not any(b.prose for b in blocks):  # in none of the languages whose stop words are known
+        for b in blocks:
+            b.prose = b.long
     keep_wrappers(blocks)
-    if any(b.in_article and not b.beside for b in blocks):
-        blocks = [b for b in blocks if b.in_article and not b.beside]
-    labels = [first_pass(b) for b in blocks]
     # What stands beside the text tells nothing about the short blocks next to it.
-    inside = [(b, label) for b, label in zip(blocks, labels) if not b.beside]
-    kept = second_pass([label for _, label in inside])
-    return "\n".join(b.text for (b, _), keep in zip(inside, kept) if keep)
+    blocks = [b for b in blocks if not b.beside]
+    if any(b.in_article for b in blocks):
+        blocks = [b for b in blocks if b.in_article]
+    labels = [first_pass(b) for b in blocks]
+    if not any(labels):
+        labels = [None if b.linked and b.in_article else not b.linked for b in blocks]
+    return "\n".join(b.text for b, keep in zip(blocks, second_pass(labels)) if keep)
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

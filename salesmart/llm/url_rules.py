@@ -42,29 +42,31 @@ class RuleArray:
     """Sorted digests over full strings, in one buffer that can be a memory-mapped file.
 
     Layout, in unsigned 64-bit integers: number of rules; number of path
-    lengths; these lengths; the digests; where each string ends, doubled, plus
+    lengths; length of the longest host; the path lengths; the digests; where each string ends, doubled, plus
     one if the rule blocks. The strings follow.
     """
 
     def __init__(self, data: np.ndarray):
-        rules, lengths = (int(n) for n in data[:16].view("<u8"))
-        numbers = data[16 : 16 + 8 * (lengths + 2 * rules)].view("<u8")
+        rules, lengths, self.longest_host = (int(n) for n in data[:24].view("<u8"))
+        numbers = data[24 : 24 + 8 * (lengths + 2 * rules)].view("<u8")
         self.path_lengths = numbers[:lengths].tolist()
         self.digests, marks = numbers[lengths : lengths + rules], numbers[lengths + rules :]
-        self.marks, self.strings = marks, data[16 + numbers.nbytes :]
+        self.marks, self.strings = marks, data[24 + numbers.nbytes :]
 
     @staticmethod
     def pack(rules: Iterable[tuple[str, bool]]) -> bytes:
         """``rules``: (rule, whether it blocks). A rule given with both verdicts blocks."""
         merged: dict[bytes, bool] = {}
-        lengths = set()
+        lengths, longest_host = set(), 0
         for rule, blocks in rules:
             merged[rule.encode()] = merged.get(rule.encode(), False) or blocks
-            lengths.add(len(rule) - len(rule.partition("/")[0]))
+            host = len(rule.partition("/")[0])
+            lengths.add(len(rule) - host)
+            longest_host = max(longest_host, host)
         order = sorted((xxh64_intdigest(rule), rule) for rule in merged)
         ends = np.cumsum([len(rule) for _, rule in order], dtype=np.uint64)
         blocks = np.array([merged[rule] for _, rule in order], np.uint64)
-        numbers = [len(order), len(lengths), *sorted(lengths), *(d for d, _ in order)]
+        numbers = [len(order), len(lengths), longest_host, *sorted(lengths), *(d for d, _ in order)]
         return np.array(numbers, "<u8").tobytes() + (ends * np.uint64(2) + blocks).astype("<u8").tobytes() + b"".join(r for _, r in order)
 
     def string(self, i: int) -> bytes:
@@ -75,7 +77,12 @@ class RuleArray:
         """For each URL the longest rule that fits it, and whether that rule blocks; of equally long ones that with the longer host."""
         row, keys = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
+            # Only endings of the host that a rule's host can equal; before them, places where no label starts are skipped at once.
             at = 0
+            if len(host) > self.longest_host:
+                at = host.find(".", len(host) - self.longest_host - 1) + 1
+                if not at:
+                    continue
             while True:
                 for n in self.path_lengths:
                     if n <= len(path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -63,9 +65,34 @@ def test_long_notices_and_discussions_stay_out():
     assert main_text.extract(comments) == "\n".join([LONG] * 5)
 
 
+@pytest.mark.parametrize("text", ["这是一个关于城市历史的长段落，介绍了它的建筑、人民和文化传统。" * 3, "La città antica conserva numerosi monumenti, chiese, palazzi storici visitabili tutto l'anno.", "A short note."])
+def test_pages_in_any_language_keep_their_text(text):
+    menu = "<ul><li><a href=/a>Home page</a></li><li><a href=/b>About us</a></li></ul>"
+    assert main_text.extract(f"<body>{menu}<div><p>{text}</p></div></body>") == text
+
+
+def test_links_cells_and_formulas_of_an_article_stay():
+    formula, table = "<math><mi>m</mi><mo>=</mo><mn>3</mn></math>", "<table><tr><td><a href=b>Berlin</a></td><td>3.5</td></tr></table>"
+    page = f"<article><p>{LONG} {formula}</p><ul><li><a href=x>Linked item</a></li></ul>{table}</article>"
+    assert main_text.extract(page) == f"{LONG} m=3\nLinked item\nBerlin\n3.5"
+    assert main_text.extract(f"<article><p><a><b><i><u><s><q><em><tt><big><small>x</a> {LONG}</p></article>") == f"x {LONG}"
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    started = time.process_time()
+    assert main_text.extract("<div>" * 8000 + "<p>some text" * 8000).count("\n") == 7999
+    assert time.process_time() - started < 5
+
+
+def test_hosts_of_any_length(spark):
+    rules = url_rules.RuleArray(np.frombuffer(url_rules.RuleArray.pack(RULES), np.uint8))
+    assert rules.match(["a." * 200_000 + "example.net", "x" * 400_000, "b" * 30 + ".net"], ["/en/1", "/", "/"]) == [("example.net/en/", False), None, ("net/", True)]
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "<p>x</p>", 2)], "page_id long, url string, html string, text int")
     assert sorted(tuple(r) for r in main_text.main_texts(pages).collect()) == [(1, None, ""), (2, "u", "x")]
+    assert main_text.main_texts(pages.limit(0)).count() == 0
 
 
 def test_vectors_against_all_pairs(spark):
