@@ -41,7 +41,7 @@ PATTERNS = {
 }
 GENERATORS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}._%+&'-]{0,79}+@[\p{L}\p{M}\p{N}-]{1,63}+(?:\.[\p{L}\p{M}\p{N}-]{1,63}+)*+",
-    "ip": r"[0-9]++(?:[.:][0-9]++){3,7}+",
+    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:[.:][0-9]++){3,7}+",
     "card": r"[0-9](?:[\x20./-]?[0-9]){10,24}+",
     "phone": r"[+(]?[0-9][\x20()./0-9-]{6,22}[0-9]",
 }
