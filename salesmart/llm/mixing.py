@@ -26,6 +26,7 @@ CHUNK_ROWS = 20_000
 CHUNK_DRAWS = 10_000
 TASK_DRAWS = 200_000
 ROUNDS = 8
+LEFT_OUT = "\uffff"  # no character; marks words not taken until the passages are put together
 
 
 def permuted(index: Column, n: Column, *key: Column) -> Column:
@@ -153,7 +154,8 @@ def mixed_documents(
 
     The first row of a document holds the words drawn at least once, the second
     those drawn at least twice. Where that is the whole text, it is unchanged;
-    otherwise the words taken keep their order and the white space behind them.
+    otherwise the words taken keep their order and the white space behind them,
+    and an empty line stands wherever words between them were not taken.
     Texts without words have no place in a mix by words, and stay once.
     """
     _, parts = _mix(docs, weights, share, most, block_words, id_col, text_col, source_col)
@@ -166,15 +168,21 @@ def mixed_documents(
     doc_id, text, source = (F.col(f"c{columns.index(c)}") for c in (id_col, text_col, source_col))
     same = (F.xxhash64(text_or_empty(text)) == F.col("text_hash")) & doc_id.eqNullSafe(F.col("doc_id")) & source.eqNullSafe(F.col("source"))
     rounds = F.when(F.col("size") == 0, F.array(F.lit(0).cast("long"))).when(F.col("most") > 0, F.sequence(F.lit(1).cast("long"), F.col("most")))
-    drawn = F.filter("parts", lambda p: p["times"] >= F.col("round"))
     words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    some = F.expr("transform(drawn, p -> array_join(slice(words, cast(p.word_from as int) + 1, cast(p.word_to - p.word_from as int)), ''))")
+
+    def passages(words: Column) -> Column:
+        def taken(p: Column) -> Column:
+            own = F.slice(words, (p["word_from"] + 1).cast("int"), (p["word_to"] - p["word_from"]).cast("int"))
+            return F.when(p["times"] >= F.col("round"), F.array_join(own, "")).otherwise(LEFT_OUT)
+
+        return F.regexp_replace(F.btrim(F.array_join(F.transform("parts", taken), ""), F.lit(LEFT_OUT)), f"{LEFT_OUT}+", "\n\n")
+
+    # As the only item of an array, the words are split once and not again for every part.
+    some = F.get(F.transform(F.array(words), passages), F.lit(0))
     return (
         plain.join(takes, same)
         .withColumn("round", F.explode(rounds))
-        .withColumn("drawn", drawn)
-        .withColumn("words", F.when(F.col("least") < F.col("round"), words))
-        .withColumn("mixed", F.when(F.col("least") >= F.col("round"), text).otherwise(F.array_join(some, "")))
+        .withColumn("mixed", F.when(F.col("least") >= F.col("round"), text).otherwise(some))
         .select(*[F.col("mixed") if c == text_col else F.col(f"c{i}") for i, c in enumerate(columns)])
         .toDF(*columns)
     )

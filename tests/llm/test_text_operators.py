@@ -104,6 +104,23 @@ def test_mixture_meets_its_targets(spark, docs):
     assert mixing.mixture(docs).count() == docs.distinct().count() and mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_source_targets(spark):
+    """Weights 5, 2, 1, 5 in the order of names; the small first source stops at twice its size."""
+    rows = [(f"{s}{i}", "w " * n, s) for s, n in (("a", 10), ("b", 400), ("c", 100), ("d", 490)) for i in range(10)]
+    got = {r.source: r.target for r in mixing.mixture(spark.createDataFrame(rows, "doc_id string, text string, source string")).collect()}
+    left = 15_000 - 200
+    assert got == pytest.approx({"a": 200, "b": left * 2 / 8, "c": left / 8, "d": left * 5 / 8})
+
+
+def test_mix_joins_no_words_that_stood_apart(spark):
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in (3000, 500, 90)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(docs, share=0.5).collect()
+    assert len(mixed) and any("\n\n" in r.text for r in mixed)
+    for r in mixed:
+        assert all(passage.strip() + " " in texts[r.doc_id] + " " for passage in r.text.split("\n\n"))
+
+
 def test_permutation_is_one(spark):
     from pyspark.sql import functions as F
 
