@@ -43,6 +43,9 @@ MAX_WORDS = 500_000  # kept with their ids, about 250 bytes each; a full table s
 # Neither tokenizer has a token that runs on over these places: a space or line end after a visible character, a sign
 # after a letter, and a visible character after a single line end.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])|(?<=[A-Za-z])(?=[,.;:!?])|(?<=\S\n)(?=\S)")
+# Texts with these are cut by the pattern above: white space in runs, or other than spaces and line ends, and the mark that the quick way uses.
+UNEVEN = re.compile(r"[\s\x00](?:\s|(?<![ \n]))")
+SIGN = re.compile(r"[,.;:!?](?<=[A-Za-z].)")
 CROSSES_WORDS = re.compile("[^\\s▁][ \n▁]|[A-Za-z][,.;:!?]")
 
 _loaded: dict[tuple[str, str], "WordAligner"] = {}
@@ -78,13 +81,20 @@ class WordAligner:
         self.starts = [np.zeros(1, np.int64)] * 2
 
     def words(self, text: str) -> list[str]:
-        return WORD_START.split(" " + text) if self.by_word else [" " + text]
+        """Parts of a space and the text that can be encoded apart. Most texts are cut at the same places more quickly, by marks."""
+        text = " " + text
+        if not self.by_word:
+            return [text]
+        if UNEVEN.search(text):
+            return WORD_START.split(text)
+        return SIGN.sub("\x00\\g<0>", text).replace(" ", "\x00 ").replace("\n", "\x00\n\x00").strip("\x00").split("\x00")
 
     def first_ids(self, word: str) -> list[int]:
-        """Ids of the byte-level tokenizer. A space and Latin letters are one piece to its splitter, so the model can take their bytes directly."""
-        if word[0] == " " and word[1:].isalpha():
+        """Ids of the byte-level tokenizer. Latin letters, with or without a space before, are one piece to its splitter, so the model can take their bytes directly."""
+        spaced = word[0] == " "
+        if (word[1:] if spaced else word).isalpha():
             if word.isascii():
-                return [t.id for t in self.tokenize(self.letters[32] + word[1:])]
+                return [t.id for t in self.tokenize(self.letters[32] + word[1:] if spaced else word)]
             if max(word) <= LAST_LATIN:
                 return [t.id for t in self.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
         return self.a.encode(word, add_special_tokens=False).ids
@@ -251,7 +261,7 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id
         aligner, chunk, used, found = load(byte_level, pieces), TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
             id_type = batch.column(0).type
-            for slice_ in slices(batch, 1, 2 << 20):
+            for slice_ in slices(batch, 1, 4 << 20):
                 for part in (slice_.slice(i, CHUNK // 4) for i in range(0, slice_.num_rows, CHUNK // 4)):
                     if found and (used + part.num_rows > CHUNK or sum(len(f[0]) for f in found) > MAX_POSTINGS):
                         yield from lists(id_type, chunk, found)
