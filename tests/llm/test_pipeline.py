@@ -39,7 +39,7 @@ def test_good_documents_arrive_whole(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert max(p.offset + p.length for p in pieces) <= 4096
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = [tokenizer.decode(token_ids.unpack_ids(p.ids).tolist()) for p in pieces]
+    texts = [tokenizer.decode(token_ids.unpack_ids(p.ids).tolist()).replace("</w>", "") for p in pieces]
     assert any("the old town hall" in t for t in texts) and not any("0x00" in t for t in texts)
 
 
