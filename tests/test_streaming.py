@@ -61,3 +61,15 @@ def test_late_line_updates_its_old_year_and_restart_adds_no_copies(spark, tmp_pa
     spark.createDataFrame([(2099, "Red", D("1"))], "Year int, Color string, TotalRevenue decimal(38,4)").write.parquet(str(work / "revenue" / "state-99-stopped"))
     again = {(r.Year, r.Color): r.TotalRevenue for r in st.current_state(spark, str(work / "revenue")).collect()}
     assert again == revenue
+
+
+def test_lines_wait_for_their_header(spark, tmp_path):
+    lines, headers = str(tmp_path / "lines"), str(tmp_path / "headers")
+    first, second = ((n, "2024-01-05", "2024-01-08", "True", "A", n, None, D("1")) for n in (1, 2))
+    arrivals = [([(1, 10, 1, 1, D("5"), D("0")), (2, 11, 1, 1, D("5"), D("0"))], [first]), ([(1, 12, 1, 1, D("5"), D("0"))], [second, first])]
+    for new_lines, new_headers in arrivals:
+        spark.createDataFrame(new_lines, RAW_SALES_DETAIL).write.mode("append").parquet(lines)
+        spark.createDataFrame(new_headers, RAW_SALES_HEADER).write.mode("append").parquet(headers)
+        st.publish_arriving_orders(st.line_stream(spark, lines), st.header_stream(spark, headers), str(tmp_path / "orders"), str(tmp_path / "state"), state_partitions=2)
+    # The first header came twice, so its lines count twice.
+    assert sorted(r.SalesOrderDetailID for r in spark.read.parquet(str(tmp_path / "orders")).collect()) == [10, 10, 11, 12, 12]
