@@ -8,12 +8,13 @@ storage, so a lost executor recomputes from files, not from the raw scans.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import audit, clustering, customer_days, demand, publish, reports
+from salesmart.operators import audit, clustering, customer_days, customers, demand, publish, reports
 from salesmart.plans.mart import SalesMart
 from salesmart.schemas import EXTRACTS
 from salesmart.sources.layers import job_dir, register_layer, write_table
@@ -302,6 +303,35 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, warehouse: str |
     )
 
 
+def customer_master_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the customer table that no extract delivers: who placed the orders, under which ids and account numbers.
+
+    Writes ``customer_master``, one row per customer, and ``customer_identifiers``,
+    which names the customer of every customer id and account number by the
+    column ``customer`` that both tables have.
+    """
+    warehouse = warehouse or warehouse_dir(spark)
+    found = customers.customer_identifiers(SalesMart(spark, data_dir).store_sales_header)
+    identifiers = persist(spark, {"customer_identifiers": found}, warehouse)["customer_identifiers"]
+    return persist(spark, {"customer_master": customers.customer_master(identifiers)}, warehouse)["customer_master"].drop("customer")
+
+
+def customer_reorder_forecast(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write how likely each customer is to order within 90 days of the latest order; return how good that would have been for the last 90.
+
+    The returned forecasts are learned from orders before the last 90 days
+    alone, and stand beside whether the customer did order. The table
+    ``reorder_forecast`` looks ahead and uses all orders. Without any dated
+    order of a known customer both are empty.
+    """
+    warehouse = warehouse or warehouse_dir(spark)
+    found = customers.order_days(SalesMart(spark, data_dir).store_sales_header)
+    days = persist(spark, {"customer_order_days": found}, warehouse)["customer_order_days"]
+    following = (days.agg(F.max("OrderDate")).first()[0] or dt.date(2000, 1, 1)) + dt.timedelta(days=1)
+    persist(spark, {"reorder_forecast": customers.reorder_probability(days, following).drop("ordered")}, warehouse)
+    return customers.reorder_probability(days, following - dt.timedelta(days=customers.PERIOD_DAYS))
+
+
 def clustered_order_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, parts: int = 256) -> DataFrame:
     """Write the published lines ordered for filters on date, product and customer; return how much of the table each kind of filter reads."""
     columns = ["OrderDate", "ProductID", "CustomerID"]

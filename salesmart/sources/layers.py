@@ -55,6 +55,17 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def staged(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder below the shared folder and read back.
+
+    Later steps start from the written files, so a lost executor costs the
+    tasks it ran and not the whole lineage, and nothing is computed twice.
+    """
+    path = fresh_dir(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(
     df: DataFrame,
     name: str,
