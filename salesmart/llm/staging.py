@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from salesmart.sources.layers import fresh_dir
+from salesmart.sources import layers
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet below the shared folder and read back.
-
-    Later steps start from the written files, so a lost executor costs the
-    tasks it ran and not the whole lineage, and nothing is computed twice.
-    """
-    path = fresh_dir(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written to a new folder of the corpus operators and read back."""
+    return layers.staged(df, "llm", name)
