@@ -193,6 +193,17 @@ def test_quality_on_held_out_rows(spark):
     assert {round(r.score, 6) for r in quality.score(table, unlabelled).collect()} == {0.5}
 
 
+def test_quality_tells_documents_apart_by_their_words_alone(spark):
+    """Made-up documents; each bad word is a good one read backwards, so signs and lengths say nothing."""
+    random = np.random.default_rng(3)
+    good = ["".join(random.choice([*"abcdefghijkl"], 6)) for _ in range(300)]
+    kinds = [[w[::-1] for w in good], good]
+    rows = [(i, " ".join(random.choice(kinds[i % 2], 20 + i)), i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    got = quality.score(table, quality.train(table.drop("quality"), table.where("doc_id < 250").drop("text"))).where("doc_id >= 250").collect()
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in got]) > 0.95
+
+
 def test_a_passage_counts_alike_in_a_long_document():
     size = quality.PASSAGE_BYTES
     spoiled, plain = ("BUY!! NOW!! " * size)[:size], ("some plain words " * size)[:size]
