@@ -2,10 +2,12 @@
 
 The words of a source, document after document, are cut into blocks of equal
 length. The plan gives each source as many draws of a block as its target asks
-for, a fixed number; the mix is not divided into output shards. The draws of a
-source are mapped to its blocks through a pseudorandom permutation of their
-indexes, a new one each time round, so no block is drawn twice before all are
-drawn once. Joining draws and blocks by index says what the mix takes of every
+for. Every draw falls into one of the output shards with equal chance: how many
+a shard gets of a source is a multinomial count, and over all shards the source
+still meets its target. The draws of a source are mapped to its blocks through a
+pseudorandom permutation of their indexes, a new one each time round, so no
+block is drawn twice before all are drawn once. Joining draws and blocks by
+index gives the text of every shard, and says what the mix takes of every
 document.
 
 All randomness is hashing of names and numbers, so reruns agree.
@@ -25,6 +27,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_ROWS = 20_000
 CHUNK_DRAWS = 10_000
 TASK_DRAWS = 200_000
+SHARD_DRAWS = 100_000  # on average; the number of shards grows with the mix
 ROUNDS = 8
 LEFT_OUT = "\uffff"  # no character; marks words not taken until the passages are put together
 
@@ -68,14 +71,15 @@ def source_plan(sized: DataFrame, weights: Sequence[float], share: float, most:
     )
 
 
-def draw_blocks(plan: DataFrame, shards: int) -> DataFrame:
+def draw_blocks(plan: DataFrame, shard_draws: int = SHARD_DRAWS) -> DataFrame:
     """One row per draw: output shard, source number and block index.
 
     Long runs of draws are dealt out in chunks. The number of tasks is set by
     the number of draws: by its few small rows, Spark would take the table of
     chunks for one task's work, whatever it is worth.
     """
-    tasks = (plan.agg(F.sum("draws")).first()[0] or 0) // TASK_DRAWS + 1
+    total = plan.agg(F.sum("draws")).first()[0] or 0
+    tasks, shards = total // TASK_DRAWS + 1, total // shard_draws + 1
     chunks = plan.where("draws > 0").select(
         "source_no", "blocks", "draws", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(draws - 1) div {CHUNK_DRAWS}"))).alias("chunk")
     )
@@ -99,8 +103,8 @@ def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Data
     )
 
 
-def _mix(docs: DataFrame, weights: Sequence[float], share: float, most: float, block_words: int, id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, DataFrame]:
-    """The plan by source, and one row for each document's part of a block with the number of times it is drawn."""
+def _parts(docs: DataFrame, weights: Sequence[float], share: float, most: float, block_words: int, id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, DataFrame]:
+    """The plan by source, and one row for each document's part of a block; its ``block`` is null for a document without words."""
     sized = staged(_sized(docs, id_col, text_col, source_col).distinct(), "document_sizes")
     plan = staged(source_plan(sized, weights, share, most, block_words), "source_plan")
 
@@ -120,12 +124,17 @@ def _mix(docs: DataFrame, weights: Sequence[float], share: float, most: float, b
         .select("doc_id", "text_hash", "p.source", "source_no", "size", "start")
     )
     last = F.expr(f"(start + size - 1) div {block_words}")
-    parts = placed.select("*", F.explode_outer(F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {block_words}"), last))).alias("block")).select(
-        "doc_id", "text_hash", "source", "source_no", "size", "block",
+    return plan, placed.select("*", F.explode_outer(F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {block_words}"), last))).alias("block")).select(
+        "doc_id", "text_hash", "source", "source_no", "size", "start", "block",
         F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)).alias("word_from"),
         F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("word_to"),
     )
-    drawn = draw_blocks(plan, shards=1).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+
+
+def _mix(docs: DataFrame, *options: object) -> tuple[DataFrame, DataFrame]:
+    """As ``_parts``, with the number of ``times`` that each part is drawn."""
+    plan, parts = _parts(docs, *options)
+    drawn = draw_blocks(plan).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
     # The draws come from a small table and grow with the corpus, so their size is misjudged: they must not be broadcast.
     return plan, parts.join(drawn.hint("merge"), ["source_no", "block"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
 
@@ -146,6 +155,37 @@ def mixture(
     return taken.join(plan, "source_no").select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
+def mixed_blocks(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, block_words: int = 64,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", shard_draws: int = SHARD_DRAWS,
+) -> DataFrame:
+    """The mix as training text in output shards: shard, source, block and text, a row for each draw.
+
+    A block holds ``block_words`` words of its source, the last one what is left,
+    with an empty line where a document ends and the next begins. Texts without
+    words are in no block.
+    """
+    plan, parts = _parts(docs, weights, share, most, block_words, id_col, text_col, source_col)
+    by_document = parts.where("block IS NOT NULL").groupBy("doc_id", "text_hash", "source_no").agg(
+        F.first("source").alias("source"), F.collect_list(F.struct("block", "start", "word_from", "word_to")).alias("parts")
+    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("of"), F.col(text_col).cast("string").alias("text")).distinct()
+    same = (F.xxhash64(text_or_empty(F.col("text"))) == F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id")) & F.col("of").eqNullSafe(F.col("source"))
+    split = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+
+    def pieces(words: Column) -> Column:
+        def piece(p: Column) -> Column:
+            own = F.slice(words, (p["word_from"] + 1).cast("int"), (p["word_to"] - p["word_from"]).cast("int"))
+            return F.struct(p["block"].alias("block"), (p["start"] + p["word_from"]).alias("place"), F.regexp_replace(F.array_join(own, ""), r"[\x20\x09-\x0D]+\z", "").alias("piece"))
+
+        return F.transform("parts", piece)
+
+    cut = texts.join(by_document, same).select("source_no", "source", F.explode(F.get(F.transform(F.array(split), pieces), F.lit(0))).alias("p"))
+    ordered = F.array_sort(F.collect_list(F.struct("p.place", "p.piece")))  # a block has no more pieces than words
+    blocks = cut.groupBy("source_no", F.col("p.block").alias("block")).agg(F.first("source").alias("source"), F.array_join(ordered["piece"], "\n\n").alias("text"))
+    return draw_blocks(plan, shard_draws).hint("merge").join(blocks, ["source_no", "block"]).select("shard", "source", "block", "text")
+
+
 def mixed_documents(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, block_words: int = 64,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

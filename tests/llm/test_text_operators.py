@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -179,6 +180,31 @@ def test_token_files_round_trip(spark, docs, tokenizer, tmp_path):
         token_records.unframe(bytes(record))
 
 
+def test_blocks_of_a_mix_in_shards(spark):
+    """Made-up words, each in one place only, so that every block shows where it comes from."""
+    rows = [(i, " ".join(f"{'abc'[i % 3]}{i}_{k}" for k in range(i % 50)) + " \n", "abc"[i % 3]) for i in range(300)] + [(900, None, "a"), (901, "x y", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_blocks(docs, block_words=8, shard_draws=100).collect()
+    counts, texts = Counter((r.source, r.shard) for r in got), {(r.source, r.block): r.text for r in got}
+    assert all(texts[r.source, r.block] == r.text and len(r.text.split()) <= 8 for r in got)
+    words = [w for t in texts.values() for w in t.split()]
+    assert len(words) == len(set(words))
+    taken = Counter()
+    for r in mixing.mixture(docs, block_words=8).collect():
+        taken[r.source] += r.taken
+    assert {s: sum(len(r.text.split()) for r in got if r.source == s) for s in taken} == dict(taken)
+    # Shards differ in their counts, as drawn, and none strays far from its share.
+    shards = {shard for _, shard in counts}
+    assert len(shards) == len(got) // 100 + 1 > 5
+    for source in "abc":
+        of_source = [counts[source, shard] for shard in shards]
+        mean = sum(of_source) / len(shards)
+        assert len(set(of_source)) > 1 and all(abs(n - mean) < 5 * mean**0.5 for n in of_source)
+    # Within a block, pieces of different documents are apart and each is a run of its text.
+    whole = {" ".join((t or "").split()) for _, t, _ in rows}
+    assert all(any(piece in text for text in whole) for t in texts.values() for piece in t.split("\n\n"))
+
+
 def test_quality_on_held_out_rows(spark):
     """Made-up documents; a bad one has shouting in a single passage."""
     random = np.random.default_rng(2)
