@@ -4,7 +4,9 @@ Two 64-bit fingerprints that differ in at most ``max_bits`` places are cut into
 ``max_bits // 2 + 1`` segments: one of these then differs in at most one bit.
 Every fingerprint is indexed under each of its segments with each of its bits
 deleted in turn, so two such fingerprints share a signature. An equality join
-brings them together and the whole fingerprints are compared.
+brings them together and the whole fingerprints are compared. Where there are
+so many fingerprints that unrelated ones would often share a segment, segments
+are shorter and a signature joins several of them, which makes it longer.
 
 Equal fingerprints are one entry of the index. A dense group of near copies
 shares many signatures, and its pairs are not listed: members are first
@@ -15,7 +17,7 @@ components, which loses no connection.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -78,26 +80,28 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return plain.mapInArrow(sign, f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
-def _signatures(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Every fingerprint under its segments with one bit deleted: ``signature`` joins the bit's place with what is left."""
-    segments = max_bits // 2 + 1
+def signature_masks(fingerprints: int, max_bits: int) -> np.ndarray:
+    """The bits that each signature keeps, as signed longs.
+
+    Of ``max_bits + n`` segments some ``n + 1`` differ in one bit at most
+    together. The fewest segments are taken with which signatures have more
+    values than there are fingerprints, so that few unrelated ones share one.
+    """
+    cuts = [(max_bits // 2 + 1, 1), *((max_bits + n, n + 1) for n in range(1, 5))]
+    segments, joined = next((c for c in cuts if fingerprints <= 1 << (64 * c[1] // c[0] - 1)), cuts[-1])
     bounds = [64 * i // segments for i in range(segments + 1)]
-    bit = F.col("bit")
-
-    def by_segment(values: list[int]) -> Column:
-        out = F.lit(values[-1])
-        for bound, value in zip(reversed(bounds[1:-1]), reversed(values[:-1])):
-            out = F.when(bit < bound, F.lit(value)).otherwise(out)
-        return out
-
-    start = by_segment(bounds[:-1])
-    mask = by_segment([(1 << (b - a)) - 1 for a, b in zip(bounds, bounds[1:])]).cast("long")
-    deleted = F.bitwise_not(F.expr("shiftleft(1L, bit)"))
-    masked = F.col("fingerprint").bitwiseAND(deleted)
-    segment = F.call_function("shiftrightunsigned", masked, start).bitwiseAND(mask)
-    return distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
-        "fingerprint", (segment * 64 + bit).alias("signature")
-    )
+    masks = []
+    for chosen in combinations(zip(bounds, bounds[1:]), joined):
+        bits = [1 << bit for start, end in chosen for bit in range(start, end)]
+        masks += [sum(bits) - deleted for deleted in bits]
+    return np.array(masks, np.uint64).view(np.int64)
+
+
+def _signatures(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Every fingerprint under each of its signatures: a hash of the bits kept and of their places."""
+    masks = F.lit(signature_masks(distinct.count(), max_bits))
+    kept = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return distinct.select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", F.xxhash64("mask", kept).alias("signature"))
 
 
 def _close(a: str, b: str, max_bits: int) -> Column:

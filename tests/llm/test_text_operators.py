@@ -60,7 +60,20 @@ def test_simhash_groups(docs):
     assert set(stay) - {None} == {r.component_id for r in got if r.doc_id is not None}
 
 
-def test_links_between_fingerprints_are_complete(spark):
+@pytest.mark.parametrize("millions", [0, 10, 1000])
+def test_near_fingerprints_share_a_signature(millions):
+    random = np.random.default_rng(2)
+    masks = simhash.signature_masks(millions * 1_000_000, 4)
+    assert len(set(masks.tolist())) == len(masks) and min(int(m).bit_count() for m in masks.view(np.uint64)) >= np.log2(millions + 1) + 20
+    for _ in range(3000):
+        flips = sum(1 << int(b) for b in random.choice(64, 4, replace=False))
+        assert (masks.view(np.uint64) & np.uint64(flips) == 0).any()
+
+
+@pytest.mark.parametrize("more", [0, 10_000_000])
+def test_links_between_fingerprints_are_complete(spark, monkeypatch, more):
+    masks = simhash.signature_masks
+    monkeypatch.setattr(simhash, "signature_masks", lambda fingerprints, max_bits: masks(fingerprints + more, max_bits))
     random = np.random.default_rng(1)
     marks = [int(x) for x in random.integers(-(2**63), 2**63, 40)]
     for base in marks[:12]:  # chains and dense groups
