@@ -1,11 +1,16 @@
 """Near duplicates among embeddings by iterative quantisation.
 
 A rotation learned on a bounded sample turns vectors so that the signs of their
-components make balanced 64-bit codes. The codes are cut into ``tables`` parts,
-and each part indexes its own Hamming table. Codes that differ in fewer bits
-than there are tables agree in all bits of at least one part; near vectors
-almost always do, and those that don't are not compared. Vectors that share a
-table entry are compared by cosine on the original values, in double precision.
+components make balanced codes of 64 bits. The codes are cut into parts, and each
+part indexes its own Hamming table. Vectors that agree in all bits of at least
+one part share a table entry and are compared by cosine on the original values,
+in double precision. Those that agree in no part are not compared.
+
+Parts get longer with the number of vectors, so that an entry holds about
+``BLOCK`` of them at any size. Longer parts agree more rarely, so there are also
+more tables, as many as it takes to bring together the share ``RECALL`` of the
+pairs right at the threshold; nearer pairs meet more often. Their further bits
+come from further rotations.
 
 Equal vectors are one entry. Large table entries are compared block by block in
 separate tasks. Tasks return counts and one link per vector and block, so the
@@ -14,6 +19,8 @@ pairs of a dense group are compared and never listed.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +32,8 @@ from salesmart.operators.components import components
 
 SAMPLE = 20_000  # vectors that the rotations are learned from
 FEW = 100  # vectors of a length that are too few to learn from
-BITS = 64
-TABLES = 8
+BITS = 64  # of a code from one rotation
+RECALL = 0.97
 BLOCK = 2048  # vectors of a table entry that are compared at once
 
 
@@ -64,39 +71,55 @@ def _usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _coded(classes: DataFrame, tables: int) -> DataFrame:
-    """Every vector once for each table, under its part of the code. Each length has a rotation of its own."""
+def table_plan(vectors: int, threshold: float, recall: float = RECALL) -> tuple[int, int]:
+    """Bits of a part, and number of tables.
+
+    A balanced bit differs between two vectors with the probability that their
+    angle has in a half turn.
+    """
+    width = max(8, math.ceil(math.log2(max(vectors, 1) / BLOCK)))
+    agree = (1 - math.acos(min(max(threshold, 0.0), 1.0)) / math.pi) ** width
+    return width, 1 if agree == 1 else math.ceil(math.log(1 - recall) / math.log(1 - agree))
+
+
+def table_entries(unit: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]], width: int, tables: int) -> np.ndarray:
+    """The entry of every vector (row) in every table (column)."""
+    signs = np.hstack([(unit - mean) @ projection >= 0 for mean, projection in rotations])[:, : width * tables]
+    return signs.reshape(len(unit), tables, width) @ (1 << np.arange(width))
+
+
+def _coded(classes: DataFrame, width: int, tables: int) -> DataFrame:
+    """Every vector once for each table, under its entry there. Each length has rotations of its own."""
     rows = classes.orderBy(F.xxhash64("class_id")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    lengths = rows.map(len)
-    rotations = {int(n): learn_rotation(_unit(np.stack([*rows[lengths == n]]).astype(float))) for n, count in lengths.value_counts().items() if count >= FEW}
+    lengths, seeds = rows.map(len), range(5, 5 + -(-width * tables // BITS))
+    samples = {int(n): _unit(np.stack([*rows[lengths == n]]).astype(float)) for n, count in lengths.value_counts().items() if count >= FEW}
+    rotations = {n: [learn_rotation(sample, seed=seed) for seed in seeds] for n, sample in samples.items()}
 
     def encode(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
             vectors = batch.column("embedding").to_numpy(zero_copy_only=False)
-            sizes, code = np.array([len(v) for v in vectors]), np.zeros(len(vectors), np.int64)
+            sizes, entries = np.array([len(v) for v in vectors]), np.zeros((len(vectors), tables), np.int32)
             for n in np.unique(sizes).tolist():
-                mean, projection = rotations.get(n) or random_directions(n)
                 at = np.flatnonzero(sizes == n)
-                signs = np.packbits((_unit(np.stack(vectors[at]).astype(float)) - mean) @ projection >= 0, axis=1, bitorder="little")
-                code[at] = signs.view("<i8")[:, 0]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code)], names=[*batch.schema.names, "code"])
+                turned = rotations.get(n) or [random_directions(n, seed=seed) for seed in seeds]
+                entries[at] = table_entries(_unit(np.stack(vectors[at]).astype(float)), turned, width, tables)
+            column = pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * tables), pa.array(entries.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, "entries"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
-    coded = classes.mapInArrow(encode, f"{kinds}, code long")
-    width_bits = BITS // tables
-    part = F.call_function("shiftrightunsigned", F.col("code"), (F.col("table") * width_bits).cast("int")).bitwiseAND(F.lit((1 << width_bits) - 1))
-    return coded.withColumn("length", F.size("embedding")).withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1)))).withColumn("entry", part)
+    coded = classes.mapInArrow(encode, f"{kinds}, entries array<int>").withColumn("length", F.size("embedding"))
+    return coded.select("*", F.posexplode("entries").alias("table", "entry"))
 
 
-def _compare(threshold: float, tables: int):
+def _compare(threshold: float):
     """For one block, or two blocks of an entry: links of each vector, counted only in the first table where the pair meets."""
-    width = BITS // tables
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("class_id").to_numpy()
-        copies, code, side = (group.column(c).to_numpy() for c in ("copies", "code", "side"))
+        copies, side = (group.column(c).to_numpy() for c in ("copies", "side"))
+        entries = np.stack(group.column("entries").to_numpy())
         table, own = group.column("table")[0].as_py(), group.column("left")[0].as_py() == group.column("right")[0].as_py()
         unit = _unit(np.stack(group.column("embedding").to_numpy()).astype(float))
         a = np.flatnonzero(side == 0)
@@ -105,8 +128,7 @@ def _compare(threshold: float, tables: int):
         if own:
             np.fill_diagonal(near, False)
         for t in range(table):
-            parts = (code >> (t * width)) & ((1 << width) - 1)
-            near &= parts[a][:, None] != parts[b][None, :]
+            near &= entries[a, t][:, None] != entries[b, t][None, :]
         roots_a, roots_b = _roots(near, ids[a], ids[b])
         columns = [ids[a], near @ copies[b], roots_a]
         if not own:
@@ -131,7 +153,7 @@ def _roots(near: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.n
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, tables: int = TABLES, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label"
+    vectors: DataFrame, threshold: float = 0.93, recall: float = RECALL, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label"
 ) -> DataFrame:
     """One row per row of ``vectors``: vec_id, n_links, component_id and kept.
 
@@ -147,7 +169,8 @@ def near_duplicate_vectors(
     comparable = _usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     usable = rows.where(comparable).withColumn("vector_key", F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     classes = staged(usable.groupBy("vector_key", "label", "embedding").agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "vector_classes")
-    coded = staged(_coded(classes, tables), "vector_codes")
+    most = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    coded = staged(_coded(classes, *table_plan(most, threshold, recall)), "vector_codes")
 
     entry = ["label", "length", "table", "entry"]
     sizes = coded.groupBy(*entry).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -160,9 +183,9 @@ def near_duplicate_vectors(
     dealt = coded.join(sizes, entry).withColumn("blocks", blocks).withColumn("block", block).withColumn("pair", F.explode(pair))
     id_type = rows.schema["vec_id"].dataType.simpleString()
     found = staged(
-        dealt.select(*entry, "pair.left", "pair.right", "pair.side", "class_id", "copies", "code", "embedding")
+        dealt.select(*entry, "pair.left", "pair.right", "pair.side", "class_id", "copies", "entries", "embedding")
         .groupBy(*entry, "left", "right")
-        .applyInArrow(_compare(threshold, tables), f"class_id {id_type}, links long, root {id_type}"),
+        .applyInArrow(_compare(threshold), f"class_id {id_type}, links long, root {id_type}"),
         "vector_links",
     )
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))

@@ -124,5 +124,26 @@ def test_vectors_of_several_lengths(spark):
     assert all((got[i].n_links, got[i].component_id) == (1, i - i % 2) for i in range(len(rows)))
 
 
+@pytest.mark.parametrize("vectors", [1000, 10_000_000, 100_000_000])
+def test_table_plans_find_pairs_at_the_threshold(vectors):
+    random = np.random.default_rng(6)
+    width, tables = embedding_dedup.table_plan(vectors, 0.93)
+    assert vectors / 2**width <= embedding_dedup.BLOCK and tables <= 30
+    a, other = random.normal(size=(2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    other -= (other * a).sum(1)[:, None] * a
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    cosine = random.uniform(0.93, 0.95, 4000)[:, None]
+    b = cosine * a + np.sqrt(1 - cosine**2) * other
+    rotations = [embedding_dedup.learn_rotation(a, seed=seed) for seed in range(-(-width * tables // embedding_dedup.BITS))]
+    entries = [embedding_dedup.table_entries(v, rotations, width, tables) for v in (a, b)]
+    assert (entries[0] == entries[1]).any(1).mean() > 0.95
+
+
+def test_vectors_in_longer_tables(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "table_plan", lambda *_: (13, 17))
+    test_vectors_against_all_pairs(spark)
+
+
 def test_no_vectors(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
