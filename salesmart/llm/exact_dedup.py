@@ -68,7 +68,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     rows = digests.count()
     bits = _filter_size(rows, filter_bits)
-    flagged = with_repeat_flag(digests, repeated_cells(digests, bits), bits)
+    flagged = with_repeat_flag(digests, staged(repeated_cells(digests, bits), "repeated_cells"), bits)
 
     once = flagged.where(~F.col("maybe_repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
