@@ -9,10 +9,12 @@ storage, so a lost executor recomputes from files, not from the raw scans.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from salesmart.operators import audit, clustering, customer_days, customers, demand, publish, reports
 from salesmart.plans.mart import SalesMart
@@ -58,13 +60,17 @@ def persist(
     """Write each table to ``<warehouse>/<name>`` as a named Parquet table; returns them read back.
 
     ``buckets`` maps a table name to (bucket count, column) for tables to be
-    written bucketed.
+    written bucketed. All tables are written at once, so that small ones don't
+    leave the cluster idle.
     """
     buckets = buckets or {}
-    return {
-        name: write_table(df, _qualified(spark, name), f"{warehouse.rstrip('/')}/{name}", bucket_by=buckets.get(name))
-        for name, df in tables.items()
-    }
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name], _qualified(spark, name), f"{warehouse.rstrip('/')}/{name}", bucket_by=buckets.get(name))
+
+    with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+        writes = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in tables}
+    return {name: done.result() for name, done in writes.items()}
 
 
 def order_bucketing(order_buckets: int | None) -> dict[str, tuple[int, str]]:
