@@ -1,17 +1,18 @@
 """The sales mart as lazy layers over one folder of delivered extracts.
 
-Nothing here runs a Spark job: every property is a DataFrame plan, and the
-layers stack as projections and joins that Catalyst collapses, prunes and
-pushes down to the Parquet scans.
+Every layer is a DataFrame plan that runs no Spark job, and the layers stack as
+projections and joins that Catalyst collapses, prunes and pushes down to the
+Parquet scans. Only ``line_tasks`` counts the delivered lines.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import conform, publish
+from salesmart.operators import conform, publish, tasks
 from salesmart.schemas import EXTRACTS
 from salesmart.sources.extracts import read_csv, read_extract
 
@@ -97,6 +98,16 @@ class SalesMart:
     def publish_orders(self, compat: bool = False) -> DataFrame:
         return publish.publish_orders(self.store_sales_detail, self.store_sales_header, compat=compat)
 
+    @cached_property
+    def line_tasks(self) -> int:
+        """Tasks needed to give each ``LINES_PER_TASK`` order lines. Counting these reads the footers of Parquet files only."""
+        return math.ceil(self.raw_sales_detail.count() / tasks.LINES_PER_TASK)
+
+    def whole_orders(self) -> DataFrame:
+        """Published lines, dealt out by order to tasks of a steady size: for work that looks at an order's lines together."""
+        lines, headers = (tasks.dealt(df, self.line_tasks, "SalesOrderID") for df in (self.store_sales_detail, self.store_sales_header))
+        return publish.publish_orders(lines, headers)
+
     def publish_layer(self, compat: bool = False) -> dict[str, DataFrame]:
         orders_name = "publish_orders_compat" if compat else "publish_orders"
         return {"publish_product": self.publish_product, orders_name: self.publish_orders(compat)}

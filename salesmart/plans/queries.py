@@ -461,7 +461,7 @@ def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's freight, shared out over its lines."""
-    return order_finance.allocate_freight(_mart(spark, data_dir).publish_orders())
+    return order_finance.allocate_freight(_mart(spark, data_dir).whole_orders())
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
