@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import as_date, extended_price
 from salesmart.operators.reports import top_per_group
+from salesmart.operators.tasks import FEW_TASKS, dealt
 from salesmart.schemas import COLOR_PLACEHOLDER
 
 
@@ -56,20 +57,20 @@ def revenue_reconciliation(store_detail: DataFrame, store_header: DataFrame, pub
     )
 
 
-def frequently_bought_together(store_detail: DataFrame, store_products: DataFrame, n: int = 10) -> DataFrame:
+def frequently_bought_together(store_detail: DataFrame, store_products: DataFrame, n: int = 10, tasks: int = 0) -> DataFrame:
     """For each product the ``n`` others bought in the most orders with it, and how far that exceeds chance (``lift``).
 
     Lines with a positive quantity of a product in the master count, once for
     each order and product. Every pair is formed and counted once, and turned
-    both ways only after counting. Ties go to the smaller companion id.
+    both ways only after counting. Ties go to the smaller companion id. Orders
+    are dealt out to this number of ``tasks`` if there are many, and pairs, of
+    which lines give about three each, to four times as many.
     """
-    bought = store_detail.where("OrderQty > 0").select("SalesOrderID", "ProductID")
+    bought = dealt(store_detail.where("OrderQty > 0").select("SalesOrderID", "ProductID"), tasks, "SalesOrderID")
     baskets = bought.join(store_products.select("ProductID"), "ProductID", "left_semi").distinct()
     others = baskets.select("SalesOrderID", F.col("ProductID").alias("CompanionProductID"))
-    pairs = (
-        baskets.join(others, "SalesOrderID").where("ProductID < CompanionProductID")
-        .groupBy("ProductID", "CompanionProductID").agg(F.count(F.lit(1)).alias("shared_orders"))
-    )
+    met = baskets.join(others, "SalesOrderID").where("ProductID < CompanionProductID").select("ProductID", "CompanionProductID")
+    pairs = dealt(met, 4 * tasks if tasks > FEW_TASKS else 0, *met.columns).groupBy(*met.columns).agg(F.count(F.lit(1)).alias("shared_orders"))
     turned = F.array(
         F.struct(F.col("ProductID"), F.col("CompanionProductID")),
         F.struct(F.col("CompanionProductID").alias("ProductID"), F.col("ProductID").alias("CompanionProductID")),

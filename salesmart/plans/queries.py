@@ -437,7 +437,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products most often bought in the same order, per product."""
     mart = _mart(spark, data_dir)
-    return sales_analysis.frequently_bought_together(mart.store_sales_detail, mart.store_products)
+    return sales_analysis.frequently_bought_together(mart.store_sales_detail, mart.store_products, tasks=mart.line_tasks)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.test_plans import plan_text
 
 QUERIES = {
     "freight": q.freight_allocation,
+    "companions": q.frequently_bought_together,
 }
 
 
