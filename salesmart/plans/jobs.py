@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from salesmart.operators import audit, clustering, customer_days, customers, demand, publish, reports
+from salesmart.operators.tasks import dealt
 from salesmart.plans.mart import SalesMart
 from salesmart.schemas import EXTRACTS
 from salesmart.sources.layers import job_dir, register_layer, write_table
@@ -173,11 +174,11 @@ def store_layer_build(spark: SparkSession, data_dir: str, warehouse: str | None
         df = store[store_name]
         if store_name == "store_sales_detail":
             flagged = flag_orphan_lines(
-                df.select("SalesOrderDetailID", "SalesOrderID", "ProductID"),
-                store["store_sales_header"],
+                dealt(df.select("SalesOrderDetailID", "SalesOrderID", "ProductID"), mart.line_tasks, "SalesOrderID"),
+                dealt(store["store_sales_header"].select("SalesOrderID"), mart.line_tasks, "SalesOrderID"),
                 store["store_products"],
             )
-            stats = _key_stats(flagged, key, "_orphan")
+            stats = _key_stats(dealt(flagged.select(key, "_orphan"), mart.line_tasks, key), key, "_orphan")
         else:
             stats = _key_stats(df.select(key), key)
         rows.append(

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from salesmart.operators import tasks
+from salesmart.plans import jobs
 from salesmart.plans import queries as q
 from tests.conftest import delivery
 from tests.test_plans import plan_text
@@ -14,6 +15,7 @@ from tests.test_plans import plan_text
 QUERIES = {
     "freight": q.freight_allocation,
     "companions": q.frequently_bought_together,
+    "store_keys": jobs.store_layer_build,
 }
 
 
