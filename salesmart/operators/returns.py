@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.tasks import dealt
+
 GROUP = ["CustomerID", "ProductID"]
 
 
-def match_returns(orders: DataFrame) -> DataFrame:
+def match_returns(orders: DataFrame, tasks: int = 0) -> DataFrame:
     """Match returned units to the customer's earlier purchases of the product, oldest first.
 
     Lay the units a customer bought of a product end to end, in order of
@@ -24,12 +26,13 @@ def match_returns(orders: DataFrame) -> DataFrame:
     One row per return and purchase, with the units taken, and one per return
     with unmatched units, whose PurchaseDetailID is null. Lines without
     customer, product or order date match nothing. A task handles one customer's
-    lines of one product at a time.
+    lines of one product at a time; give the number of ``tasks`` where there are
+    many lines (see ``salesmart.operators.tasks``).
     """
     lines = orders.where("OrderQty != 0").select(*GROUP, "OrderDate", "SalesOrderDetailID", F.col("OrderQty").cast("bigint").alias("qty"))
     known = " AND ".join(f"{c} IS NOT NULL" for c in (*GROUP, "OrderDate"))
     # Partitioned by group at once, so that neither removing copies nor the running sums shuffle again.
-    events = lines.where(known).repartition(*GROUP).distinct()
+    events = dealt(lines.where(known).repartition(*GROUP), tasks, *GROUP).distinct()
 
     in_time = Window.partitionBy(*GROUP).orderBy("OrderDate", "SalesOrderDetailID")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)

@@ -456,7 +456,8 @@ def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which earlier purchases each returned unit was taken from."""
-    return returns.match_returns(_mart(spark, data_dir).publish_orders())
+    mart = _mart(spark, data_dir)
+    return returns.match_returns(mart.whole_orders(), mart.line_tasks)
 
 
 def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

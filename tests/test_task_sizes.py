@@ -14,6 +14,7 @@ from tests.test_plans import plan_text
 
 QUERIES = {
     "freight": q.freight_allocation,
+    "returns": q.return_matching,
     "companions": q.frequently_bought_together,
     "store_keys": jobs.store_layer_build,
 }
