@@ -280,7 +280,7 @@ def approx_lead_time_quantiles_by_category(spark: SparkSession, data_dir: str) -
 
 def revenue_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, lines and distinct orders per order month."""
-    return reports.revenue_by_year_month(_mart(spark, data_dir).publish_orders())
+    return reports.revenue_by_year_month(_mart(spark, data_dir).whole_orders())
 
 
 def cumulative_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +290,7 @@ def cumulative_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def revenue_by_sales_person_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and distinct orders per salesperson and order year."""
-    return reports.revenue_by_sales_person_year(_mart(spark, data_dir).publish_orders())
+    return reports.revenue_by_sales_person_year(_mart(spark, data_dir).whole_orders())
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: lines, subtotal, freight taken once, and total due."""
-    return reports.order_totals(_mart(spark, data_dir).publish_orders())
+    return reports.order_totals(_mart(spark, data_dir).whole_orders())
 
 
 def freight_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,7 +410,7 @@ def returns_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all orders, and revenue, per account."""
     mart = _mart(spark, data_dir)
-    return reports.account_concentration(mart.store_sales_header, mart.publish_orders())
+    return reports.account_concentration(mart.store_sales_header, mart.whole_orders())
 
 
 def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.test_plans import plan_text
 QUERIES = {
     "freight": q.freight_allocation,
     "returns": q.return_matching,
+    "months": q.revenue_by_year_month,
     "companions": q.frequently_bought_together,
     "store_keys": jobs.store_layer_build,
 }
