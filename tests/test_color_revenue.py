@@ -35,3 +35,5 @@ def test_report_after_each_delivery(spark, tmp_path, folder):
             color_revenue.apply_delivery(f"day {n}", new_products, new_headers, new_lines, table)
         came = {"products": products if n == 2 else other, "headers": came["headers"].unionByName(new_headers), "lines": came["lines"].unionByName(new_lines)}
         assert sorted(map(str, color_revenue.report(spark, table).collect())) == over_all_rows(**came)
+    for cached in (products, headers, lines):
+        cached.unpersist()  # or plans of later tests read these
