@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import extended_price, order_year
 from salesmart.functions.measures import order_month
+from salesmart.operators.tasks import dealt
 
 STEPS = 10_000  # in one unit of money
-CHUNK_IDS = 100_000  # line ids that one task puts in order at a time
+CHUNK_IDS = 2_000  # line ids that are put in order at a time
 
 
 def _steps(amount: Column) -> Column:
@@ -70,24 +71,24 @@ def price_outliers(store_detail: DataFrame, store_products: DataFrame, factor: i
     return lines.join(usual, "ProductID").where(unusual).select("SalesOrderDetailID", "ProductID", "net_price", "usual_price")
 
 
-def sample_by_value(store_detail: DataFrame, draws: int = 1000, start: str = "0.6180") -> DataFrame:
+def sample_by_value(store_detail: DataFrame, draws: int = 1000, start: str = "0.6180", tasks: int = 0) -> DataFrame:
     """Draw order lines so that each unit of money is equally likely.
 
     Lines of positive value lie end to end by line id, and every
     ``sampling_interval`` of money one draw falls, the first after the fraction
     ``start`` of an interval. A line longer than the interval is always drawn,
     and a rerun draws the same lines. Values are summed up in chunks of line ids
-    and then over chunks, so no task sees all lines. Copies count once.
+    and then over chunks, so no task sees all lines. Only chunks on which a draw
+    falls, at most ``draws``, are then laid out line by line. The lines are shuffled
+    by chunk, to this number of ``tasks`` if there are many. Copies count once.
     """
     amount = extended_price("OrderQty", "UnitPrice", "UnitPriceDiscount").alias("amount")
-    lines = store_detail.select("SalesOrderDetailID", amount, F.floor(F.col("SalesOrderDetailID") / CHUNK_IDS).alias("chunk")).where("amount > 0").distinct()
+    valued = store_detail.select("SalesOrderDetailID", amount, F.floor(F.col("SalesOrderDetailID") / CHUNK_IDS).alias("chunk")).where("amount > 0")
+    lines = dealt(valued.repartition("chunk"), tasks, "chunk").distinct()
     chunks = lines.groupBy("chunk").agg(F.sum("amount").cast("decimal(38,4)").alias("total"))
     before_chunk = F.sum("total").over(Window.orderBy("chunk")) - F.col("total")  # over one row per chunk
     everything = F.sum("total").over(Window.partitionBy())
     interval = F.ceil(_steps(everything) / draws).cast("decimal(38,0)")
-    placed = chunks.select("chunk", before_chunk.alias("chunk_before"), interval.alias("interval"))
-    within = F.sum("amount").over(Window.partitionBy("chunk").orderBy("SalesOrderDetailID")) - F.col("amount")
-    laid = lines.withColumn("within", within).join(placed, "chunk").withColumn("before", _steps(F.col("chunk_before") + F.col("within")))
     first = F.floor(F.col("interval") * F.lit(start).cast("decimal(10,4)")).cast("decimal(38,0)")
 
     def draws_before(place: Column) -> Column:
@@ -96,7 +97,14 @@ def sample_by_value(store_detail: DataFrame, draws: int = 1000, start: str = "0.
         rest = F.pmod(distance, F.col("interval"))
         return F.when(distance > 0, ((distance - rest) / F.col("interval")).cast("bigint") + (rest > 0).cast("bigint")).otherwise(0)
 
-    hits = draws_before(F.col("before") + _steps(F.col("amount"))) - draws_before(F.col("before"))
+    def draws_on(before: Column, amount: str) -> Column:
+        return draws_before(before + _steps(F.col(amount))) - draws_before(before)
+
+    placed = chunks.select("chunk", "total", before_chunk.alias("chunk_before"), interval.alias("interval"))
+    drawn = placed.where(draws_on(_steps(F.col("chunk_before")), "total") > 0).drop("total")
+    within = F.sum("amount").over(Window.partitionBy("chunk").orderBy("SalesOrderDetailID")) - F.col("amount")
+    laid = lines.join(F.broadcast(drawn), "chunk").withColumn("before", _steps(F.col("chunk_before") + within))
+    hits = draws_on(F.col("before"), "amount")
     return laid.withColumn("hits", hits).where("hits > 0").select(
         "SalesOrderDetailID", "amount", _money(F.col("before"), "decimal(38,4)").alias("amount_before"),
         _money(F.col("interval"), "decimal(38,4)").alias("sampling_interval"), F.col("hits").cast("bigint").alias("hits"),

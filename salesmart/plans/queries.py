@@ -473,7 +473,8 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand draws from the value of all order lines."""
-    return order_finance.sample_by_value(_mart(spark, data_dir).store_sales_detail)
+    mart = _mart(spark, data_dir)
+    return order_finance.sample_by_value(mart.store_sales_detail, tasks=mart.line_tasks)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

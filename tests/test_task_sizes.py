@@ -17,6 +17,7 @@ QUERIES = {
     "returns": q.return_matching,
     "months": q.revenue_by_year_month,
     "companions": q.frequently_bought_together,
+    "sample": q.audit_sample_by_value,
     "store_keys": jobs.store_layer_build,
 }
 
