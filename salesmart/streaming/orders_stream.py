@@ -14,13 +14,15 @@ has landed and stops; a later run picks up only new files.
 
 from __future__ import annotations
 
+import math
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import order_year, rounded_mean
-from salesmart.operators import conform, publish
+from salesmart.operators import conform, publish, tasks
 from salesmart.schemas import COLOR_PLACEHOLDER, RAW_SALES_DETAIL, RAW_SALES_HEADER
 
 
@@ -40,25 +42,18 @@ def header_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return conform.store_sales_header(reader.parquet(landing_dir))
 
 
-# State that grows with the orders: on the executors' disks, and only its changes are written to the checkpoint.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def _run(writer, checkpoint_dir: str, available_now: bool, state_partitions: int | None = None, settings: dict[str, str] | None = None):
+def _run(writer, checkpoint_dir: str, available_now: bool, state_partitions: int | None = None):
     """Start the query; with ``available_now`` wait until it has processed what has landed.
 
-    ``state_partitions`` sets how many partitions hold state, and ``settings``
-    more of the session's settings. They are read once, when the query starts;
-    the session's own ones are restored right after. Start queries of one
-    session from one thread, since settings are session-wide for that moment.
+    ``state_partitions`` sets how many partitions hold state. The setting is
+    read once, when the query starts; the session's own one is restored right
+    after. Start queries of one session from one thread, since settings are
+    session-wide for that moment.
     """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     spark = SparkSession.active()
-    wanted = {**(settings or {}), **({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})}
+    wanted = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     previous = {key: spark.conf.get(key, None) for key in wanted}
     try:
         for key, value in wanted.items():
@@ -92,25 +87,99 @@ def publish_orders_stream(
     return _run(writer, checkpoint_dir, available_now)
 
 
+MERGED_BATCHES = 64  # so many folders of arrivals become one
+
+
+def _batches_merged(batch_id: int) -> int:
+    """How many batches, this one the last, have their arrivals in one folder."""
+    batches = 1
+    while (batch_id + 1) % (batches * MERGED_BATCHES) == 0:
+        batches *= MERGED_BATCHES
+    return batches
+
+
+def _folders(first: int, last: int) -> list[str]:
+    """The few folders that hold the arrivals of these batches."""
+    found = []
+    while last >= first:
+        merged = _batches_merged(last)
+        found.append(f"{'merged' if merged > 1 else 'batch'}={last}")
+        last -= merged
+    return found
+
+
+def _write_once(df: DataFrame, table_dir: str, folder: str) -> None:
+    """Write ``df`` as a folder of the table, unless it is there from an earlier try.
+
+    Readers skip names with a leading underscore, so they see the folder only
+    once it is complete and gets its name.
+    """
+    context = df.sparkSession.sparkContext
+    written, final = (context._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}") for name in (f"_{uuid.uuid4().hex}", folder))
+    files = final.getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(final):
+        return
+    df.write.parquet(written.toString())
+    if not files.rename(written, final):
+        raise OSError(f"cannot name {final}")
+
+
+def _publish_arrivals(line_columns: list[str], header_columns: list[str], table_dir: str, arrived_dir: str):
+    """foreachBatch writer that joins what came with what came before, and keeps both for later batches."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def arrived(folders: list[str]) -> DataFrame:
+            return batch.sparkSession.read.schema(batch.schema).parquet(*[f"{arrived_dir}/{f}" for f in folders])
+
+        def both(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return rows.where("is_line").select(*line_columns), rows.where("NOT is_line").select(*header_columns)
+
+        _write_once(batch, arrived_dir, f"batch={batch_id}")
+        now, folders = arrived([f"batch={batch_id}"]), _folders(0, batch_id - 1)
+        first, last = now.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
+        before = (arrived(folders) if folders else now.limit(0)).where(F.col("SalesOrderID").between(first, last))
+        rows = {(when, r.is_line): r["count"] for when, df in (("now", now), ("before", before)) for r in df.groupBy("is_line").count().collect()}
+        (new_lines, new_headers), (old_lines, old_headers) = both(now), both(before)
+
+        published = [publish.publish_orders(new_lines.limit(0), new_headers.limit(0))]
+        for lines, n_lines, headers, n_headers in (
+            (new_lines, rows.get(("now", True), 0), old_headers.unionByName(new_headers), rows.get(("before", False), 0) + rows.get(("now", False), 0)),
+            (old_lines, rows.get(("before", True), 0), new_headers, rows.get(("now", False), 0)),
+        ):
+            if n_lines and n_headers:
+                n = math.ceil(max(n_lines, n_headers) / tasks.LINES_PER_TASK)
+                published.append(publish.publish_orders(*(tasks.dealt(df, n, "SalesOrderID") for df in (lines, headers))))
+        _write_once(reduce(DataFrame.unionByName, published), table_dir, f"batch={batch_id}")
+        merged = _batches_merged(batch_id)
+        if merged > 1:
+            whole = arrived([f"batch={batch_id}", *_folders(batch_id - merged + 1, batch_id - 1)])
+            _write_once(whole.repartitionByRange("SalesOrderID"), arrived_dir, f"merged={batch_id}")
+
+    return write
+
+
 def publish_arriving_orders(
     lines: DataFrame,
     headers: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    state_partitions: int = 200,
+    state_partitions: int | None = None,
 ):
     """Append published order lines to the table at ``table_dir`` while lines and headers both keep arriving.
 
     A line waits until its header comes, and a header serves all lines after it,
-    however long that takes: nothing is dropped for lateness. So the state keeps
-    every line and header, as a header received again doubles lines published
-    long ago. It lies on the executors' disks and is divided into
-    ``state_partitions``, which can't be changed later: choose as many as the
-    orders of all years will need.
+    however long that takes: nothing is dropped for lateness. So every line and
+    header is kept, as a header received again doubles lines published long ago.
+    They lie as Parquet files below the checkpoint folder, and a batch is joined
+    with those in its range of order ids: new lines with all headers, and new
+    headers with earlier lines. Each batch adds one folder to the table, named
+    by its column ``batch``. A batch is joined in ``state_partitions`` tasks, or
+    the session's number, and in more where there are many lines.
     """
-    writer = publish.publish_orders(lines, headers).writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    return _run(writer, checkpoint_dir, available_now, state_partitions, LARGE_STATE)
+    arriving = lines.withColumn("is_line", F.lit(True)).unionByName(headers.withColumn("is_line", F.lit(False)), allowMissingColumns=True)
+    publisher = _publish_arrivals(lines.columns, headers.columns, table_dir, f"{checkpoint_dir}/arrived")
+    return _run(arriving.writeStream.foreachBatch(publisher), checkpoint_dir, available_now, state_partitions)
 
 
 def _replace_each_batch(table_dir: str, finish=None):

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from salesmart.plans import queries as q
 from salesmart.plans.mart import SalesMart
 from salesmart.schemas import RAW_PRODUCTS, RAW_SALES_DETAIL, RAW_SALES_HEADER
@@ -73,3 +76,35 @@ def test_lines_wait_for_their_header(spark, tmp_path):
         st.publish_arriving_orders(st.line_stream(spark, lines), st.header_stream(spark, headers), str(tmp_path / "orders"), str(tmp_path / "state"), state_partitions=2)
     # The first header came twice, so its lines count twice.
     assert sorted(r.SalesOrderDetailID for r in spark.read.parquet(str(tmp_path / "orders")).collect()) == [10, 10, 11, 12, 12]
+
+
+def test_arrivals_are_kept_as_few_folders_and_a_stopped_batch_adds_no_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(st, "MERGED_BATCHES", 2)
+    lines, headers, kept = str(tmp_path / "lines"), str(tmp_path / "headers"), tmp_path / "state"
+    spark.createDataFrame([], RAW_SALES_HEADER).write.parquet(headers)
+
+    write_once = st._write_once
+
+    def write_and_stop(df, table_dir, folder):
+        write_once(df, table_dir, folder)
+        if table_dir.endswith("orders"):
+            raise InterruptedError
+
+    def run():
+        st.publish_arriving_orders(st.line_stream(spark, lines), st.header_stream(spark, headers), str(tmp_path / "orders"), str(kept))
+
+    for day in range(5):
+        spark.createDataFrame([(n, 10 * day + n, 1, 1, D("5"), D("0")) for n in range(4)], RAW_SALES_DETAIL).write.mode("append").parquet(lines)
+        if day:
+            spark.createDataFrame([(day - 1, "2024-01-05", "2024-01-08", "True", "A", 1, None, D("1"))], RAW_SALES_HEADER).write.mode("append").parquet(headers)
+        if day == 3:  # the orders are written, then the batch stops
+            with monkeypatch.context() as patched:
+                patched.setattr(st, "_write_once", write_and_stop)
+                with pytest.raises(StreamingQueryException):
+                    run()
+        run()
+    published = sorted(r.SalesOrderDetailID for r in spark.read.parquet(str(tmp_path / "orders")).collect())
+    assert published == sorted(10 * day + n for day in range(5) for n in range(4))
+    assert st._folders(0, 4) == ["batch=4", "merged=3"]
+    assert spark.read.parquet(str(kept / "arrived" / "merged=3")).count() == 4 * 4 + 3
+    assert not list(kept.glob("state/*"))  # no state store, which takes a look-up for every row
