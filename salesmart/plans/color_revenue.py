@@ -1,11 +1,11 @@
 """Revenue by order year and colour, kept up to date from what each delivery changes.
 
-Lines and headers are kept as sums: the value of each order's lines of a
-product, and the number of an order's headers. A delivery changes the sums of
-the orders it touches, and the difference to before, by year and product, is a
-signed change of the report. A product that comes again with another colour
-moves its revenue by two changes, one taking it from the old colour and one
-giving it to the new. Only products with a change are looked at.
+Of lines and headers only what the report needs is kept: order, product and
+value, and order and year. New lines with all headers of their orders, and
+earlier lines with new headers, are what a delivery changes by year and product.
+A product that comes again with another colour moves its revenue by two changes,
+one taking it from the old colour and one giving it to the new. Only products
+with a change are looked at.
 """
 
 from __future__ import annotations
@@ -73,20 +73,21 @@ def apply_delivery(name: str, store_products: DataFrame, store_header: DataFrame
             "SalesOrderID", "ProductID", F.coalesce(value, F.lit(0)).cast("decimal(38,4)").alias("amount"), value.isNotNull().cast("bigint").alias("valued"), F.lit(1).cast("bigint").alias("lines")
         ),
     }
-    before = {"headers": kept.read("headers", HEADERS, blocks), "lines": kept.read("lines", LINES, blocks)}
-    headers = kept.write("headers", before["headers"].unionByName(came["headers"]).groupBy("SalesOrderID", "Year").agg(F.sum("headers").alias("headers")))
-    lines = kept.write("lines", _summed(before["lines"].unionByName(came["lines"]), "SalesOrderID", "ProductID"))
-    change = _sales(lines, headers).unionByName(_times(_sales(before["lines"], before["headers"]), F.lit(-1)))
-    changed = kept.write("sales_changes", _with_changes(change), by_block=False)
+    headers, lines = (kept.write(name, df, blocks) for name, df in came.items())
+    old_headers, old_lines = kept.read("headers", HEADERS, blocks), kept.read("lines", LINES, blocks)
+    change = _sales(lines, headers.unionByName(old_headers)).unionByName(_sales(old_lines, headers))
+    changed = kept.write("sales_changes", _with_changes(change))
 
     old_sales, old_colors, old_report = kept.read_whole("sales", SALES), kept.read_whole("colors", COLORS), kept.read_whole("report", REPORT)
-    sales = kept.write("sales", _summed(old_sales.unionByName(changed), "Year", "ProductID"), by_block=False)
+    sales = kept.write("sales", _summed(old_sales.unionByName(changed), "Year", "ProductID"))
     new_colors = publish_product(store_products).groupBy("ProductID", "Color").agg(F.count(F.lit(1)).alias("versions"))
-    colors = kept.write("colors", old_colors.join(new_colors.select("ProductID").distinct(), "ProductID", "left_anti").select(*COLORS.fieldNames()).unionByName(new_colors), by_block=False)
+    colors = kept.write("colors", old_colors.join(new_colors.select("ProductID").distinct(), "ProductID", "left_anti").select(*COLORS.fieldNames()).unionByName(new_colors))
 
     affected = changed.select("ProductID").unionByName(store_products.select("ProductID")).distinct()
     now, then = (_by_color(s.join(affected, "ProductID", "left_semi"), c) for s, c in ((sales, colors), (old_sales, old_colors)))
-    kept.write("report", _summed(old_report.unionByName(now).unionByName(_times(then, F.lit(-1))), "Year", "Color"), by_block=False)
+    kept.write("report", _summed(old_report.unionByName(now).unionByName(_times(then, F.lit(-1))), "Year", "Color"))
+    kept.gather("headers", HEADERS, blocks)
+    kept.gather("lines", LINES, blocks)
     kept.enter(blocks, name)
 
 
