@@ -9,6 +9,7 @@ from salesmart.operators import reports
 from salesmart.operators.publish import join_orders_product, publish_orders, publish_product
 from salesmart.plans import color_revenue
 from salesmart.plans.mart import SalesMart
+from salesmart.sources import kept_tables
 from tests.conftest import delivery
 
 
@@ -37,3 +38,18 @@ def test_report_after_each_delivery(spark, tmp_path, folder):
         assert sorted(map(str, color_revenue.report(spark, table).collect())) == over_all_rows(**came)
     for cached in (products, headers, lines):
         cached.unpersist()  # or plans of later tests read these
+
+
+def test_kept_lines_are_written_once(spark, tmp_path, monkeypatch):
+    mart = SalesMart(spark, delivery("odd"))
+    products, headers, lines = mart.store_products, mart.store_sales_header, mart.store_sales_detail
+    for pieces in (8, 1):
+        monkeypatch.setattr(kept_tables, "PIECES", pieces)
+        table = str(tmp_path / f"report-{pieces}")
+        color_revenue.start_report(spark, table)
+        for n in range(2):
+            came = (df.where(F.pmod(F.xxhash64(df.columns[-1]), F.lit(2)) == n) for df in (headers, lines))
+            color_revenue.apply_delivery(f"day {n}", products, *came, table)
+        assert sorted(map(str, color_revenue.report(spark, table).collect())) == over_all_rows(products, headers, lines)
+        if pieces == 8:
+            assert spark.read.parquet(f"{table}/lines").count() == lines.count()
