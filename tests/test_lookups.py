@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators import clustering, customer_days, lookalikes
 from salesmart.plans import jobs
@@ -41,6 +42,17 @@ def test_lookalikes_of_odd_texts(spark):
     assert sorted((a, b, round(s, 9)) for a, b, s in found) == sorted(similar_pairs(rows))
 
 
+def test_few_names_are_compared_in_vain(spark):
+    # Names made up for this test: all share rare pieces with many others, few are alike.
+    names = [f"{kind} {thing} {n}" for kind in ("Urban", "Classic", "Heavy") for thing in ("Pedal", "Helmet", "Bottle") for n in range(100, 999, 7)]
+    texts = spark.createDataFrame(enumerate(names), "id bigint, text string").select("id", lookalikes._pieces(F.col("text")).alias("pieces"))
+    candidates = lookalikes._candidates(lookalikes._rarest(texts, 80), 80).cache()
+    similar = lookalikes._compared(candidates, texts, 80).count()
+    assert similar == len(list(similar_pairs(enumerate(names))))
+    assert 0 < candidates.count() <= 1.5 * similar
+    candidates.unpersist()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_customers_of_any_period(spark, tmp_path, folder):
     bought = [tuple(r) for r in SalesMart(spark, delivery(folder)).publish_orders().select("OrderDate", "CustomerID").dropna().distinct().collect()]
